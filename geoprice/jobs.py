@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from geoprice.functions.regions import county_token, state_token, zip_code
 from geoprice.operators.matching import first_match
+from geoprice.operators.quality import any_null
+from geoprice.plans import audit as A
+from geoprice.plans import facts as Fa
 from geoprice.plans import geo as G
 from geoprice.plans import prices as P
 from geoprice.plans import trends as T
@@ -202,3 +205,101 @@ def rent_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_to_value_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.rent_to_value_ratio(price_table(spark, data_dir))
+
+
+# -- facts and the value feed ------------------------------------------------
+
+def _checked_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every fact row once and write both outcomes as partitions of one table."""
+    t = Tables(spark, data_dir)
+    checked = Fa.check_facts(t.observations, t.indicators, t.regions)
+    return _write(checked, _out(spark, data_dir, "checked_facts"), partition_by=["status"])
+
+
+def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean facts: rows whose indicator and region are known, multiplicity kept.
+
+    The quarantine is the other partition of the same written table.
+    """
+    checked = _checked_facts(spark, data_dir)
+    return Fa.clean_facts(checked)
+
+
+def invalid_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fa.quarantined_facts(_checked_facts(spark, data_dir))
+
+
+def observation_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fa.key_duplicates(Tables(spark, data_dir).observations)
+
+
+def ingest_value_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten every landed page into one row per element and write the update table."""
+    updates = Fa.feed_elements(Tables(spark, data_dir).value_pages)
+    return _write(updates, _out(spark, data_dir, "feed_updates"))
+
+
+def merge_value_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the feed into the clean facts; unknown feed keys go to a quarantine table."""
+    t = Tables(spark, data_dir)
+    clean = load_observations(spark, data_dir)
+    elements = Fa.feed_elements(t.value_pages)
+    checked = _write(
+        Fa.check_facts(elements, t.indicators, t.regions),
+        _out(spark, data_dir, "checked_feed"),
+        partition_by=["status"],
+    )
+    good = checked.where(F.col("status") == Fa.VALID).drop("status")
+    return _write(Fa.merge_updates(clean, good), _out(spark, data_dir, "merged_facts"))
+
+
+def facts_by_region_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return Fa.facts_by_region_type(t.observations, t.regions)
+
+
+def mean_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fa.mean_by_indicator(Tables(spark, data_dir).observations, prefix="R")
+
+
+def distinct_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fa.distinct_indicators(Tables(spark, data_dir).observations)
+
+
+def distinct_region_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fa.distinct_region_types(Tables(spark, data_dir).regions)
+
+
+def approx_regions_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Fa.approx_regions_per_indicator(Tables(spark, data_dir).observations)
+
+
+# -- audits ------------------------------------------------------------------
+
+def audit_region_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    rows = G.geo_with_lookups(t.regions, t.city_names, t.zip_lookup, t.zip_metro)
+    return A.audit_region_backfill(rows)
+
+
+def profile_rental_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.profile_rental_nulls(P.rentals(price_table(spark, data_dir)))
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    stages = {
+        "observations": t.observations,
+        "regions": t.regions,
+        "zip_regions": G.zip_regions(t.regions),
+        "geo": geo_table(spark, data_dir),
+    }
+    return A.row_counts(stages, price_table(spark, data_dir))
+
+
+def count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.count_by_category(price_table(spark, data_dir))
+
+
+def any_null_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return any_null(Tables(spark, data_dir).indicators)
