@@ -11,19 +11,22 @@ read back from storage.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoprice.functions.regions import county_token, state_token, zip_code
 from geoprice.operators.matching import first_match
 from geoprice.operators.quality import any_null
+from geoprice.operators.sampling import sample_rows
 from geoprice.plans import audit as A
 from geoprice.plans import facts as Fa
 from geoprice.plans import geo as G
+from geoprice.plans import models as M
 from geoprice.plans import prices as P
 from geoprice.plans import trends as T
 from geoprice.session import dataset_tag, work_folder
-from geoprice.sources.tables import Tables
+from geoprice.sources.tables import Tables, with_row_id
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -303,3 +306,82 @@ def count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_null_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return any_null(Tables(spark, data_dir).indicators)
+
+
+# -- sampling and models -----------------------------------------------------
+
+def _prices_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table carrying each fact's stored-row id, for repeatable sampling."""
+    t = Tables(spark, data_dir)
+    return P.build_prices(with_row_id(t.observations), geo_table(spark, data_dir), t.indicators,
+                          carry=("row_id",))
+
+
+def rental_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.training_rows(P.rentals(price_table(spark, data_dir)))
+
+
+def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.with_split(M.training_rows(P.rentals(_prices_with_ids(spark, data_dir))))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with split 'train' (80%) or 'test' (20%), seed 17, partitioning-independent."""
+    return _split_rows(spark, data_dir).drop("row_id")
+
+
+def sample_home_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample of the home-value rows, repeatable whatever the partitioning."""
+    rows = P.home_values(_prices_with_ids(spark, data_dir))
+    return sample_rows(rows, fraction=0.01, seed=17).drop("row_id")
+
+
+def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.index_categories(rental_training_rows(spark, data_dir))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.one_hot_slots(rental_training_rows(spark, data_dir))
+
+
+def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.imputation(rental_training_rows(spark, data_dir))
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.scaling(rental_training_rows(spark, data_dir))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vectors of every training row, from stages fitted on the training split."""
+    rows = _split_rows(spark, data_dir)
+    fitted = Pipeline(stages=M.feature_stages()).fit(rows.where(F.col("split") == "train"))
+    return fitted.transform(rows).select(
+        "indicator_id", "region_id", "date", "value", "split", "features"
+    )
+
+
+def _fit(spark: SparkSession, data_dir: str) -> M.FittedModels:
+    return M.fit_models(_split_rows(spark, data_dir))
+
+
+def train_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, n_train, n_test, rmse) for the linear model and the forest."""
+    return M.model_report(_fit(spark, data_dir))
+
+
+_PREDICTION_COLUMNS = ["indicator_id", "region_id", "date", "zip_code", "value", "prediction"]
+
+
+def linear_rent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.predictions(_fit(spark, data_dir), "linear_regression").select(*_PREDICTION_COLUMNS)
+
+
+def forest_rent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.predictions(_fit(spark, data_dir), "random_forest").select(*_PREDICTION_COLUMNS)
+
+
+def cross_validate_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean held-out RMSE of each grid setting over 3 folds of the training split."""
+    rows = _split_rows(spark, data_dir).where(F.col("split") == "train").drop("split")
+    return M.cross_validate(rows, folds=3)

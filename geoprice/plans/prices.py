@@ -26,13 +26,21 @@ PRICE_COLUMNS = [
 ]
 
 
-def build_prices(observations: DataFrame, geo: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Inner joins of the facts to indicators and geo; a region with several geo rows repeats its facts."""
+def build_prices(
+    observations: DataFrame,
+    geo: DataFrame,
+    indicators: DataFrame,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Inner joins of the facts to indicators and geo; a region with several geo rows repeats its facts.
+
+    ``carry`` names extra fact columns to keep after the price columns (e.g. a row id).
+    """
     ind = F.broadcast(indicators.select("indicator_id", "indicator", "category"))
     return (
         observations.join(ind, "indicator_id", "inner")
         .join(geo, "region_id", "inner")
-        .select(*PRICE_COLUMNS)
+        .select(*PRICE_COLUMNS, *carry)
     )
 
 
