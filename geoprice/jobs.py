@@ -11,6 +11,8 @@ read back from storage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,11 @@ from geoprice.plans import models as M
 from geoprice.plans import prices as P
 from geoprice.plans import trends as T
 from geoprice.session import dataset_tag, work_folder
-from geoprice.sources.tables import Tables, with_row_id
+from geoprice.sources.files import read_csv, snapshot, write_csv
+from geoprice.sources.html import metro_names
+from geoprice.sources.schemas import OBSERVATIONS, PRICES, VALUE_PAGES
+from geoprice.sources.tables import Tables, table_path, with_row_id
+from geoprice.streaming import flows as S
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -385,3 +391,73 @@ def cross_validate_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean held-out RMSE of each grid setting over 3 folds of the training split."""
     rows = _split_rows(spark, data_dir).where(F.col("split") == "train").drop("split")
     return M.cross_validate(rows, folds=3)
+
+
+# -- files -------------------------------------------------------------------
+
+def load_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop paging repeats, save a CSV snapshot, and continue from the saved copy.
+
+    Raises if the saved copy holds a null region id.
+    """
+    regions = G.distinct_regions(Tables(spark, data_dir).regions)
+    saved = snapshot(regions, _out(spark, data_dir, "regions_snapshot"))
+    if saved.where(F.col("region_id").isNull()).limit(1).count() > 0:
+        raise ValueError("region snapshot holds a null region_id")
+    return saved
+
+
+def export_rentals(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
+    """Write the rental price rows as CSV in ascending date order; return the export read back."""
+    path = _out(spark, data_dir, "rentals_csv")
+    write_csv(P.rentals(price_table(spark, data_dir)), path, sort_by=["date"], single_file=single_file)
+    return read_csv(spark, path, schema=PRICES, multiline=False)
+
+
+def extract_metro_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked metro names of every stored page; writes the name list and returns it."""
+    names = metro_names(Tables(spark, data_dir).metro_pages)
+    return _write(names, _out(spark, data_dir, "metro_names"))
+
+
+# -- streams -----------------------------------------------------------------
+
+def _landed(data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file name) of a raw table stored as one Parquet file, for a file stream."""
+    path = table_path(data_dir, name)
+    return os.path.dirname(path), os.path.basename(path)
+
+
+def stream_value_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landed feed pages as a stream to the clean facts; return the upserted table.
+
+    Progress is kept in a checkpoint, so a rerun applies only pages landed since.
+    """
+    t = Tables(spark, data_dir)
+    base = load_observations(spark, data_dir)
+    root = _out(spark, data_dir, "feed_stream")
+    folder, name = _landed(data_dir, "value_pages")
+    pages = S.file_stream(spark, folder, VALUE_PAGES, glob=name)
+    S.upsert_feed(pages, t.indicators, t.regions, os.path.join(root, "updates"),
+                  os.path.join(root, "checkpoint"))
+    return S.compact_facts(spark, base, os.path.join(root, "updates"), os.path.join(root, "facts"))
+
+
+def stream_monthly_rent_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the monthly median rent per metro over facts arriving as a stream."""
+    t = Tables(spark, data_dir)
+    root = _out(spark, data_dir, "monthly_median_stream")
+    folder, name = _landed(data_dir, "observations")
+    facts = S.file_stream(spark, folder, OBSERVATIONS, glob=name)
+    S.monthly_median_rent(facts, geo_table(spark, data_dir), t.indicators, root,
+                          os.path.join(root, "checkpoint"))
+    return S.monthly_median_table(spark, root)
+
+
+def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, elements and withdrawn values per hour of fetch time, as pages land."""
+    root = _out(spark, data_dir, "feed_volume_stream")
+    folder, name = _landed(data_dir, "value_pages")
+    pages = S.file_stream(spark, folder, VALUE_PAGES, glob=name)
+    S.feed_volume(pages, os.path.join(root, "table"), os.path.join(root, "checkpoint"))
+    return S.feed_volume_table(spark, os.path.join(root, "table"))

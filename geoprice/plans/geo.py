@@ -299,6 +299,8 @@ FROM fields f LEFT JOIN city_hit c USING (region_id) LEFT JOIN metro_hit m USING
 WHERE f.region_type = 'zip'"""
 )
 
+DISTINCT_REGIONS_SQL = "SELECT DISTINCT region_id, region_type, region FROM regions"
+
 ZIP_REGIONS_SQL = """
 SELECT DISTINCT region_id, region_type, region FROM regions WHERE region_type = 'zip'"""
 
