@@ -21,6 +21,7 @@ from geoprice.functions.regions import county_token, state_token, zip_code
 from geoprice.operators.matching import first_match
 from geoprice.operators.quality import any_null
 from geoprice.operators.sampling import sample_rows
+from geoprice.plans import analytics as An
 from geoprice.plans import audit as A
 from geoprice.plans import facts as Fa
 from geoprice.plans import geo as G
@@ -461,3 +462,27 @@ def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = S.file_stream(spark, folder, VALUE_PAGES, glob=name)
     S.feed_volume(pages, os.path.join(root, "table"), os.path.join(root, "checkpoint"))
     return S.feed_volume_table(spark, os.path.join(root, "table"))
+
+
+# -- analytics ---------------------------------------------------------------
+
+def _rent_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    places = G.metro_geo(t.regions, t.zip_lookup, t.zip_metro)
+    return An.rental_series(t.observations, places, t.indicators)
+
+
+def rent_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series months whose rent departs sharply from the series' local level or trend."""
+    return An.anomaly_flags(_rent_series(spark, data_dir))
+
+
+def rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next twelve months of median rent per metro, with a 95% band."""
+    return An.forecast(An.monthly_metro_median(_rent_series(spark, data_dir)))
+
+
+def rent_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metros grouped by how their yearly median rent moves."""
+    paths = An.yearly_growth_paths(An.yearly_metro_median(_rent_series(spark, data_dir)))
+    return An.trajectory_clusters(paths, An.growth_years(paths), k=4)
