@@ -201,6 +201,14 @@ def state_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.state_rent_summary(price_table(spark, data_dir))
 
 
+def median_rent_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.median_rent_by_county(price_table(spark, data_dir))
+
+
+def metro_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.metro_rent_summary(price_table(spark, data_dir))
+
+
 def rent_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.rent_growth(median_rent_by_metro(spark, data_dir))
 

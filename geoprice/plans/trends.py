@@ -78,6 +78,28 @@ def state_rent_summary(prices: DataFrame) -> DataFrame:
     return med.join(zips, "state", "inner").select("state", "n_obs", "n_zips", "median_value")
 
 
+def median_rent_by_county(prices: DataFrame) -> DataFrame:
+    """(state, county, year, median_value, n_obs): county names repeat across states, so both key."""
+    rows = _valued(prices, RENTALS, "state", "county").select(
+        "state", "county", F.year("date").alias("year"), "value"
+    )
+    return exact_median(rows, ["state", "county", "year"], "value")
+
+
+def metro_rent_summary(prices: DataFrame) -> DataFrame:
+    """(metro, n_obs, n_zips, first_year, last_year, median_value): volume and median rent per metro."""
+    rows = _valued(prices, RENTALS, "metro")
+    med = exact_median(rows.select("metro", "value"), ["metro"], "value")
+    extra = rows.groupBy("metro").agg(
+        F.count_distinct("zip_code").alias("n_zips"),
+        F.min(F.year("date")).alias("first_year"),
+        F.max(F.year("date")).alias("last_year"),
+    )
+    return med.join(extra, "metro").select(
+        "metro", "n_obs", "n_zips", "first_year", "last_year", "median_value"
+    )
+
+
 def rent_growth(by_metro: DataFrame) -> DataFrame:
     """Year-on-year growth of each metro's median and its change; a gap year breaks the chain."""
     w = Window.partitionBy("metro").orderBy("year")
@@ -229,3 +251,17 @@ m AS (
 SELECT zip_code, year, median_rent, median_home_value,
        median_home_value / (12 * median_rent) AS price_to_rent
 FROM m WHERE median_rent IS NOT NULL AND median_home_value IS NOT NULL AND median_rent > 0"""
+
+MEDIAN_RENT_BY_COUNTY_SQL = PRICES_WITH + """
+SELECT state, county, CAST(year(date) AS INTEGER) AS year, median(value) AS median_value,
+       count(value) AS n_obs
+FROM prices
+WHERE category = 'Rentals' AND value IS NOT NULL AND state IS NOT NULL AND county IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+METRO_RENT_SUMMARY_SQL = PRICES_WITH + """
+SELECT metro, count(value) AS n_obs, count(DISTINCT zip_code) AS n_zips,
+       CAST(min(year(date)) AS INTEGER) AS first_year, CAST(max(year(date)) AS INTEGER) AS last_year,
+       median(value) AS median_value
+FROM prices WHERE category = 'Rentals' AND value IS NOT NULL AND metro IS NOT NULL
+GROUP BY 1"""

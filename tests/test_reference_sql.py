@@ -44,6 +44,8 @@ CASES = {
     "top_metros_by_rent": trends.TOP_METROS_BY_RENT_SQL,
     "rent_change": trends.RENT_CHANGE_SQL,
     "rent_to_value_ratio": trends.RENT_TO_VALUE_RATIO_SQL,
+    "median_rent_by_county": trends.MEDIAN_RENT_BY_COUNTY_SQL,
+    "metro_rent_summary": trends.METRO_RENT_SUMMARY_SQL,
     "load_observations": facts.LOAD_OBSERVATIONS_SQL,
     "invalid_observations": facts.INVALID_OBSERVATIONS_SQL,
     "observation_key_duplicates": facts.OBSERVATION_KEY_DUPLICATES_SQL,
