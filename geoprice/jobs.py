@@ -49,8 +49,14 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
 
 
 def geo_table(spark: SparkSession, data_dir: str, one_metro: bool = False) -> DataFrame:
+    """The geo table, computed once and checkpointed to the shared checkpoint folder.
+
+    Every later use (size check, joins) reads the checkpoint instead of
+    parsing the regions again, and the fact plans no longer carry its lineage.
+    """
     t = Tables(spark, data_dir)
-    return G.build_geo(t.regions, t.city_names, t.zip_lookup, t.zip_metro, one_metro=one_metro)
+    geo = G.build_geo(t.regions, t.city_names, t.zip_lookup, t.zip_metro, one_metro=one_metro)
+    return geo.checkpoint(eager=True)
 
 
 def price_table(spark: SparkSession, data_dir: str) -> DataFrame:

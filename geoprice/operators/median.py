@@ -16,7 +16,9 @@ in one place:
 
 Both middle ranks are checked against the exact counts.  Any group where the
 sketch missed (not expected) is recomputed exactly with ``median`` over its own
-rows, so the result is always exact.  Medians of an even count are the mean of
+rows, so the result is always exact.  The per-group tables are small; they are
+checkpointed and broadcast after a size check, so the rows themselves are
+never shuffled by group key.  Medians of an even count are the mean of
 the two middle values.
 """
 
@@ -27,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoprice.operators.joins import broadcast_if_small
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -53,6 +57,12 @@ def exact_median(
     Rows with a null value are ignored; groups with no value are absent.  At
     least one key is needed.  Keys are compared with ordinary equality, so
     callers drop null keys first.
+
+    The per-group tables (sketch bounds, then the picked middle values) are
+    small and are checkpointed to the session's checkpoint folder as they are
+    computed.  This runs two passes over the rows now.  It lets the bounds be
+    broadcast after a size check, so the rows are never shuffled by group key,
+    and the exact fallback runs only when some group needs it.
     """
     keys = list(keys)
     if not keys:
@@ -68,11 +78,12 @@ def exact_median(
             .alias("_b"),
         )
         .select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+        .checkpoint(eager=True)
     )
 
     in_band = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     hist = (
-        v.join(stats, keys, "inner")
+        v.join(broadcast_if_small(stats), keys, "inner")
         .groupBy(*keys, "_n", F.when(in_band, F.col("_v")).alias("_bv"))
         .agg(
             F.count(F.lit(1)).alias("_c"),
@@ -97,7 +108,7 @@ def exact_median(
     picked = ranked.groupBy(*keys, "_n").agg(
         F.max(F.when(_covers(k1), F.col("_bv"))).alias("_x1"),
         F.max(F.when(_covers(k2), F.col("_bv"))).alias("_x2"),
-    )
+    ).checkpoint(eager=True)
     exact = picked.where(F.col("_x1").isNotNull() & F.col("_x2").isNotNull()).select(
         *keys,
         ((F.col("_x1") + F.col("_x2")) / 2).alias(out),
@@ -105,8 +116,10 @@ def exact_median(
     )
 
     missed = stats.select(*keys).join(exact.select(*keys), keys, "left_anti")
+    if missed.limit(1).count() == 0:
+        return exact
     recomputed = (
-        v.join(missed, keys, "left_semi")
+        v.join(broadcast_if_small(missed), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.median("_v").alias(out), F.count("_v").alias(count_out))
     )

@@ -21,6 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import exact_median
 from geoprice.plans.prices import RENTALS
 
@@ -36,7 +37,7 @@ def rental_series(observations: DataFrame, places: DataFrame, indicators: DataFr
     codes = F.broadcast(indicators.where(F.col("category") == RENTALS).select("indicator_id"))
     facts = observations.join(codes, "indicator_id").where(F.col("value").isNotNull())
     monthly = facts.groupBy(*SERIES, F.last_day("date").alias("month")).agg(F.avg("value").alias("value"))
-    return monthly.join(places.select("region_id", "zip_code", "metro"), "region_id")
+    return monthly.join(broadcast_if_small(places.select("region_id", "zip_code", "metro")), "region_id")
 
 
 def _array_median(sorted_values: F.Column) -> F.Column:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoprice.operators.joins import broadcast_if_small
 from geoprice.plans.geo import distinct_regions
 
 FACT_KEY = ["indicator_id", "region_id", "date"]
@@ -32,13 +33,16 @@ def check_facts(rows: DataFrame, indicators: DataFrame, regions: DataFrame) -> D
     """``rows`` with a ``status`` column: 'valid', 'unknown_indicator' or 'unknown_region'.
 
     Multiplicity is kept.  The indicator table is small and fixed, so it is
-    broadcast; the region ids are left to the planner (broadcast when small,
-    otherwise a shuffle join with skew splitting).
+    broadcast; the region ids are broadcast after a size check, otherwise
+    joined with a shuffle (with skew splitting).
     """
     known_ind = F.broadcast(
         indicators.select("indicator_id").distinct().withColumn("_ind_ok", F.lit(True))
     )
-    known_reg = distinct_regions(regions).select("region_id").withColumn("_reg_ok", F.lit(True))
+    known_reg = broadcast_if_small(
+        distinct_regions(regions).select("region_id").withColumn("_reg_ok", F.lit(True)),
+        max_rows=10_000_000,
+    )
     flagged = rows.join(known_ind, "indicator_id", "left").join(known_reg, "region_id", "left")
     status = (
         F.when(F.col("_ind_ok").isNull(), F.lit(UNKNOWN_INDICATOR))
@@ -118,7 +122,7 @@ def merge_updates(facts: DataFrame, updates: DataFrame) -> DataFrame:
 
 def facts_by_region_type(observations: DataFrame, regions: DataFrame) -> DataFrame:
     """Fact rows and distinct regions per region type; unknown regions under a null type."""
-    types = distinct_regions(regions).select("region_id", "region_type")
+    types = broadcast_if_small(distinct_regions(regions).select("region_id", "region_type"))
     return (
         observations.select("region_id")
         .join(types, "region_id", "left")

@@ -2,9 +2,9 @@
 
 The facts are the large side and are never shuffled for the indicator join:
 the indicator table has a fixed, small number of rows and is broadcast.  The
-geo table grows with the regions, so no hint is given for it: the planner
-broadcasts it when its measured size is small and otherwise uses a sort-merge
-join, with adaptive skew splitting for a hot region.  A category filter on the
+geo table grows with the regions, so it is counted first and broadcast only
+when small; otherwise the planner uses a sort-merge join, with adaptive skew
+splitting for a hot region.  A category filter on the
 result reaches the indicator scan, so rental queries drop the other facts at the
 first join.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoprice.operators.joins import broadcast_if_small
 from geoprice.plans.geo import GEO_WITH
 
 RENTALS = "Rentals"
@@ -34,12 +35,13 @@ def build_prices(
 ) -> DataFrame:
     """Inner joins of the facts to indicators and geo; a region with several geo rows repeats its facts.
 
-    ``carry`` names extra fact columns to keep after the price columns (e.g. a row id).
+    ``carry`` names extra fact columns to keep after the price columns (e.g. a
+    row id).  The geo table is broadcast only after its size is checked.
     """
     ind = F.broadcast(indicators.select("indicator_id", "indicator", "category"))
     return (
         observations.join(ind, "indicator_id", "inner")
-        .join(geo, "region_id", "inner")
+        .join(broadcast_if_small(geo), "region_id", "inner")
         .select(*PRICE_COLUMNS, *carry)
     )
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import median_from_counts
 from geoprice.plans.facts import VALID, check_facts, feed_elements, merge_updates
 from geoprice.plans.prices import PRICES_WITH, RENTALS
@@ -122,7 +123,7 @@ def rental_values(facts: DataFrame, geo: DataFrame, indicators: DataFrame) -> Da
     )
     return (
         facts.join(rent_codes, "indicator_id", "inner")
-        .join(geo.select("region_id", "metro"), "region_id", "inner")
+        .join(broadcast_if_small(geo.select("region_id", "metro")), "region_id", "inner")
         .where(F.col("metro").isNotNull() & F.col("value").isNotNull())
         .select("metro", F.last_day("date").alias("month"), "value")
     )

@@ -16,13 +16,18 @@ def test_price_table_has_no_python_and_broadcasts_dimensions(spark, sf01):
     assert plan.count("BroadcastHashJoin") >= 2
 
 
-def test_rental_median_prunes_fact_columns(spark, sf01):
-    df = jobs.median_rent_by_metro(spark, sf01)
-    text = df._jdf.queryExecution().executedPlan().toString()
+def test_rental_rows_prune_fact_columns(spark, sf01):
+    df = P.rentals(jobs.price_table(spark, sf01)).select("metro", "date", "value")
+    text = _plan(df)
     assert "ReadSchema: struct<indicator_id:string,region_id:bigint,date:date,value:double>" in text
     assert "PythonUDF" not in text
 
 
+def test_facts_are_not_shuffled_for_the_geo_join(spark, sf01):
+    text = _plan(jobs.price_table(spark, sf01))
+    assert "SortMergeJoin" not in text
+
+
 def test_category_filter_reaches_indicator_scan(spark, sf01):
     df = P.rentals(jobs.price_table(spark, sf01))
     text = df._jdf.queryExecution().executedPlan().toString()
