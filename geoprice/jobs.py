@@ -175,8 +175,11 @@ def metro_city_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- prices and reports ------------------------------------------------------
 
 def build_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide price table and return it read back."""
-    return _write(price_table(spark, data_dir), _out(spark, data_dir, "prices"))
+    """Write the wide price table, partitioned by category, and return it read back.
+
+    Readers of one category (rentals, home values) then scan only its partition.
+    """
+    return _write(price_table(spark, data_dir), _out(spark, data_dir, "prices"), partition_by=["category"])
 
 
 def median_rent_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +428,10 @@ def load_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rentals(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """Write the rental price rows as CSV in ascending date order; return the export read back."""
     path = _out(spark, data_dir, "rentals_csv")
-    write_csv(P.rentals(price_table(spark, data_dir)), path, sort_by=["date"], single_file=single_file)
+    # Region and indicator break date ties, so one busy month can still be split
+    # across several sorted partitions.
+    write_csv(P.rentals(price_table(spark, data_dir)), path,
+              sort_by=["date", "region_id", "indicator_id"], single_file=single_file)
     return read_csv(spark, path, schema=PRICES, multiline=False)
 
 

@@ -91,19 +91,23 @@ class FittedModels:
 def fit_models(split_rows: DataFrame) -> FittedModels:
     """Fit the feature stages once on the training rows, then both models on their features.
 
-    The featurised training rows are persisted (memory, spilling to disk) only
-    while the two iterative fits run.
+    The training rows, then their features, are persisted (memory, spilling
+    to disk) only while the fits run: the feature stages take three passes
+    and the models several more.
     """
-    train = split_rows.where(F.col("split") == "train")
+    train = split_rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = split_rows.where(F.col("split") == "test")
-    features = Pipeline(stages=feature_stages()).fit(train)
-    train_f = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        linear = linear_model().fit(train_f)
-        forest = forest_model().fit(train_f)
+        features = Pipeline(stages=feature_stages()).fit(train)
+        train_f = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            linear = linear_model().fit(train_f)
+            forest = forest_model().fit(train_f)
+        finally:
+            train_f.unpersist()
     finally:
-        train_f.unpersist()
-    return FittedModels(features, linear, forest, train, test)
+        train.unpersist()
+    return FittedModels(features, linear, forest, split_rows.where(F.col("split") == "train"), test)
 
 
 def predictions(fitted: FittedModels, model: str) -> DataFrame:
