@@ -22,12 +22,47 @@ def _valued(prices: DataFrame, category: str, *keys: str) -> DataFrame:
     return rows
 
 
+# Place levels and the keys that identify a place at each: county and city
+# names repeat across states, so they are grouped together with the state.
+LEVEL_KEYS = {
+    "metro": ["metro"],
+    "state": ["state"],
+    "county": ["state", "county"],
+    "city": ["state", "city"],
+    "zip_code": ["zip_code"],
+}
+
+# Periods: the column a date is reduced to.
+PERIODS = {
+    "year": lambda c: F.year(c).alias("year"),
+    "month": lambda c: F.last_day(c).alias("month"),
+    "all": None,
+}
+
+
+def median_by(
+    prices: DataFrame,
+    level: str = "metro",
+    period: str = "year",
+    category: str = RENTALS,
+) -> DataFrame:
+    """Exact median and count of values per place and period within one category.
+
+    ``level`` is metro, state, county, city or zip_code; ``period`` is year,
+    month (last day of the month) or all.  Rows whose value or place key is
+    null are ignored.
+    """
+    keys = LEVEL_KEYS[level]
+    period_col = PERIODS[period]
+    rows = _valued(prices, category, *keys)
+    cols = [*keys] + ([period_col(F.col("date"))] if period_col is not None else [])
+    group = keys + ([period] if period_col is not None else [])
+    return exact_median(rows.select(*cols, "value"), group, "value")
+
+
 def median_by_metro_year(prices: DataFrame, category: str = RENTALS) -> DataFrame:
     """(metro, year, median_value, n_obs) over one category; null metro or value ignored."""
-    rows = _valued(prices, category, "metro").select(
-        "metro", F.year("date").alias("year"), "value"
-    )
-    return exact_median(rows, ["metro", "year"], "value")
+    return median_by(prices, "metro", "year", category)
 
 
 def median_rent_by_metro(prices: DataFrame) -> DataFrame:
@@ -64,10 +99,7 @@ def national_rent_trend(prices: DataFrame) -> DataFrame:
 
 def monthly_median_rent_by_state(prices: DataFrame) -> DataFrame:
     """(state, month, median_value, n_obs); month is the last day of the date's month."""
-    rows = _valued(prices, RENTALS, "state").select(
-        "state", F.last_day("date").alias("month"), "value"
-    )
-    return exact_median(rows, ["state", "month"], "value")
+    return median_by(prices, "state", "month")
 
 
 def state_rent_summary(prices: DataFrame) -> DataFrame:
@@ -80,10 +112,7 @@ def state_rent_summary(prices: DataFrame) -> DataFrame:
 
 def median_rent_by_county(prices: DataFrame) -> DataFrame:
     """(state, county, year, median_value, n_obs): county names repeat across states, so both key."""
-    rows = _valued(prices, RENTALS, "state", "county").select(
-        "state", "county", F.year("date").alias("year"), "value"
-    )
-    return exact_median(rows, ["state", "county", "year"], "value")
+    return median_by(prices, "county", "year")
 
 
 def metro_rent_summary(prices: DataFrame) -> DataFrame:
