@@ -13,7 +13,8 @@ landed and stops; calling it again later continues from the checkpoint.
   boundaries nor on arrival order.  ``compact_facts`` folds it into a new base.
 * ``monthly_median_rent``: a streaming count per (metro, month, value), with no
   watermark, so late rows still count in their own month.  Each batch
-  recomputes the exact median of the months it touched from that histogram.
+  recomputes the exact median of the months it touched from that histogram,
+  which is stored partitioned by month so only those months are read.
 * ``feed_volume``: pages, elements and withdrawn values per UTC hour of fetch
   time, with no watermark, so late pages count in their own hour.
 """
@@ -144,18 +145,22 @@ def monthly_median_rent(
     spark = facts_stream.sparkSession
     hist_path = os.path.join(out_path, "histogram")
     med_path = os.path.join(out_path, "medians")
-    prepare_batches(spark, hist_path, HISTOGRAM_DDL)
+    prepare_batches(spark, hist_path, HISTOGRAM_DDL, partition_by=["month"])
     prepare_batches(spark, med_path, MEDIAN_DDL)
     counts = rental_values(facts_stream, geo, indicators).groupBy("metro", "month", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, hist_path, batch_id)
+        write_batch(batch, hist_path, batch_id, partition_by=["month"])
         written = spark.read.schema(HISTOGRAM_DDL).parquet(batch_folder(hist_path, batch_id))
         touched = written.select("metro", "month").distinct()
+        # The months a batch touches are few (bounded by the calendar), so they
+        # are listed to prune every stored batch to those month partitions.
+        months = [r["month"] for r in written.select("month").distinct().collect()]
+        stored = read_batches(spark, hist_path, HISTOGRAM_DDL).where(F.col("month").isin(months))
         hist = latest_by_key(
-            read_batches(spark, hist_path, HISTOGRAM_DDL).join(touched, ["metro", "month"], "left_semi"),
+            stored.join(touched, ["metro", "month"], "left_semi"),
             ["metro", "month", "value"],
             ["n"],
         )

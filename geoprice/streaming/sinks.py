@@ -28,9 +28,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(batch_folder(path, batch_id))
 
 
-def prepare_batches(spark: SparkSession, path: str, schema_ddl: str) -> None:
-    """Create ``path`` with an empty seed batch (id -1), so it can be read before any batch lands."""
-    write_batch(spark.createDataFrame([], schema_ddl), path, -1)
+def prepare_batches(
+    spark: SparkSession, path: str, schema_ddl: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Create ``path`` with an empty seed batch (id -1), so it can be read before any batch lands.
+
+    ``partition_by`` must match the layout the batches are written with.
+    """
+    write_batch(spark.createDataFrame([], schema_ddl), path, -1, partition_by)
 
 
 def read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
