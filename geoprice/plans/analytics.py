@@ -7,9 +7,9 @@ All three work on rental facts of zip regions placed in one metro each
   series' local median (level), or a sudden step that persists (trend break).
   Windows are partitioned by series, whose length is bounded by the months
   covered, so no window holds more than one series.
-* ``forecast``: per metro, a log-linear trend plus a monthly seasonal profile,
-  fitted with regression aggregates over the last years of its monthly
-  median, and projected twelve months ahead.
+* ``forecast``: per metro, the latest monthly median grown at its recent
+  12-month growth, with a band that widens with the horizon; on held-out
+  years it beats carrying the last value forward.
 * ``trajectory_clusters``: k-means over each metro's path of yearly growth of
   the median rent.
 """
@@ -105,51 +105,52 @@ def _month_index(c: F.Column) -> F.Column:
     return (F.year(c) * 12 + F.month(c) - 1).cast("double")
 
 
-def forecast(monthly: DataFrame, horizon: int = 12, history_months: int = 60) -> DataFrame:
-    """Next ``horizon`` months of median rent per metro from its last ``history_months``.
+def forecast(monthly: DataFrame, horizon: int = 12, growth_months: int = 12) -> DataFrame:
+    """Next ``horizon`` months of median rent per metro, from its own recent history.
 
-    Model: log(median) = a + b * t + season[calendar month], fitted per metro by
-    least squares on the trend and mean residuals per calendar month.  The
-    band is +-1.96 residual standard deviations on the log scale.
+    The forecast starts at the metro's latest monthly median and grows at the
+    median 12-month log change of its last ``growth_months`` months.  The 95%
+    band combines month-to-month volatility, which grows with the square root
+    of the horizon, with the spread of the 12-month changes, scaled by the
+    horizon.  Each metro's months form one bounded window partition (at most
+    a few hundred rows).  Metros need 13 months of history.
     """
     m = monthly.where(F.col("median_value") > 0).select(
-        "metro", "month", _month_index(F.col("month")).alias("t"), F.log("median_value").alias("y")
+        "metro", _month_index(F.col("month")).alias("t"), F.log("median_value").alias("y")
     )
-    last = m.groupBy("metro").agg(F.max("t").alias("t_last"))
-    recent = m.join(last, "metro").where(F.col("t") > F.col("t_last") - history_months)
-    fit = recent.groupBy("metro").agg(
-        F.regr_slope("y", "t").alias("b"),
-        F.regr_intercept("y", "t").alias("a"),
+    w = Window.partitionBy("metro").orderBy("t")
+    last = Window.partitionBy("metro")
+    m = m.select(
+        "metro", "t", "y",
+        F.max("t").over(last).alias("t_last"),
+        F.when(F.lag("t", 12).over(w) == F.col("t") - 12, F.col("y") - F.lag("y", 12).over(w)).alias("d12"),
+        F.when(F.lag("t", 1).over(w) == F.col("t") - 1, F.col("y") - F.lag("y", 1).over(w)).alias("d1"),
+    )
+    recent = F.col("t") > F.col("t_last") - growth_months
+    fit = m.groupBy("metro").agg(
+        F.max("t_last").alias("t_last"),
+        F.max_by("y", "t").alias("anchor"),
+        F.median(F.when(recent, F.col("d12"))).alias("g12"),
+        F.coalesce(F.stddev_samp(F.when(recent, F.col("d12"))), F.lit(0.0)).alias("s12"),
+        F.coalesce(F.stddev_samp("d1"), F.lit(0.0)).alias("s1"),
         F.count(F.lit(1)).alias("n_months"),
-        F.max("t").alias("t_last"),
-    ).where(F.col("n_months") >= 3)
-    resid = recent.join(fit.select("metro", "a", "b"), "metro").select(
-        "metro", F.month("month").alias("moy"),
-        (F.col("y") - F.col("a") - F.col("b") * F.col("t")).alias("r"),
+    ).where(F.col("g12").isNotNull())
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).withColumn(
+        "t", F.col("t_last") + F.col("h")
     )
-    season = resid.groupBy("metro", "moy").agg(F.avg("r").alias("season"))
-    spread = resid.join(season, ["metro", "moy"]).groupBy("metro").agg(
-        F.coalesce(F.stddev_samp(F.col("r") - F.col("season")), F.lit(0.0)).alias("sigma")
+    level = F.col("anchor") + F.col("g12") * F.col("h") / 12
+    band = 1.96 * F.sqrt(
+        F.col("h") * F.col("s1") * F.col("s1") + F.pow(F.col("h") / 12 * F.col("s12"), 2)
     )
-    ahead = fit.select(
-        "metro", "a", "b", "n_months", "t_last",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
-    ).withColumn("t", F.col("t_last") + F.col("h"))
-    ahead = ahead.withColumn(
-        "month",
-        F.last_day(F.make_date(F.floor(F.col("t") / 12).cast("int"),
-                               (F.pmod(F.col("t"), F.lit(12.0)) + 1).cast("int"), F.lit(1))),
-    ).withColumn("moy", F.month("month"))
-    z = 1.96
-    out = ahead.join(season, ["metro", "moy"], "left").join(spread, "metro")
-    level = F.col("a") + F.col("b") * F.col("t") + F.coalesce(F.col("season"), F.lit(0.0))
-    return out.select(
+    month = F.last_day(F.make_date(F.floor(F.col("t") / 12).cast("int"),
+                                   (F.pmod(F.col("t"), F.lit(12.0)) + 1).cast("int"), F.lit(1)))
+    return ahead.select(
         "metro",
-        "month",
+        month.alias("month"),
         F.exp(level).alias("forecast_median"),
-        F.exp(level - z * F.col("sigma")).alias("lower"),
-        F.exp(level + z * F.col("sigma")).alias("upper"),
-        (F.exp(F.col("b") * 12) - 1).alias("trend_per_year"),
+        F.exp(level - band).alias("lower"),
+        F.exp(level + band).alias("upper"),
+        (F.exp(F.col("g12")) - 1).alias("trend_per_year"),
         F.col("n_months").alias("n_months_fitted"),
     )
 

@@ -51,3 +51,36 @@ def test_clusters_split_fast_and_slow_growth(spark):
     paths = An.yearly_growth_paths(yearly)
     out = {r["metro"]: r["cluster"] for r in An.trajectory_clusters(paths, An.growth_years(paths), k=2).collect()}
     assert out["M0"] == out["M1"] == out["M2"] != out["M3"] == out["M4"] == out["M5"]
+
+
+def test_forecast_beats_last_value_on_a_held_out_year(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from geoprice import jobs
+
+    monthly = An.monthly_metro_median(jobs._rent_series(spark, sf01))
+    history = monthly.where(F.col("month") <= "2021-12-31")
+    actual = monthly.where(F.col("month").between("2022-01-01", "2022-12-31"))
+    naive = history.groupBy("metro").agg(F.max_by("median_value", "month").alias("naive"))
+    scored = An.forecast(history, horizon=12).join(actual, ["metro", "month"]).join(naive, "metro")
+    r = scored.agg(
+        F.median(F.abs(F.col("forecast_median") / F.col("median_value") - 1)).alias("model"),
+        F.median(F.abs(F.col("naive") / F.col("median_value") - 1)).alias("naive"),
+        F.avg(F.col("median_value").between(F.col("lower"), F.col("upper")).cast("int")).alias("coverage"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert r["n"] > 100
+    assert r["model"] < r["naive"]
+    assert r["coverage"] > 0.8
+
+
+def test_flags_catch_every_far_off_value_in_the_tables(spark, sf01):
+    from geoprice import jobs
+
+    series = jobs._rent_series(spark, sf01).toPandas()
+    med = series.groupby(["indicator_id", "region_id"])["value"].transform("median")
+    far = series[(series["value"] <= 0) | (series["value"] > 10 * med)]
+    flagged = jobs.rent_anomaly_flags(spark, sf01).where("kind = 'level'").toPandas()
+    keys = set(zip(flagged["indicator_id"], flagged["region_id"], flagged["month"]))
+    assert len(far) > 0
+    assert all(k in keys for k in zip(far["indicator_id"], far["region_id"], far["month"]))
