@@ -506,3 +506,21 @@ def rent_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metros grouped by how their yearly median rent moves."""
     paths = An.yearly_growth_paths(An.yearly_metro_median(_rent_series(spark, data_dir)))
     return An.trajectory_clusters(paths, An.growth_years(paths), k=4)
+
+
+def rent_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the forecast made from the fact snapshot against the feed's newer months.
+
+    The forecast uses the snapshot only.  The actual medians come from the
+    snapshot upserted with the feed, for the months after the snapshot's last.
+    """
+    t = Tables(spark, data_dir)
+    places = G.metro_geo(t.regions, t.zip_lookup, t.zip_metro)
+    history = An.monthly_metro_median(An.rental_series(t.observations, places, t.indicators))
+    clean = Fa.clean_facts(Fa.check_facts(t.observations, t.indicators, t.regions))
+    feed = Fa.check_facts(Fa.feed_elements(t.value_pages), t.indicators, t.regions)
+    merged = Fa.merge_updates(clean, feed.where(F.col("status") == Fa.VALID))
+    snapshot_end = t.observations.agg(F.max(F.last_day("date")).alias("end"))
+    newer = merged.crossJoin(F.broadcast(snapshot_end)).where(F.col("date") > F.col("end")).drop("end")
+    actual = An.monthly_metro_median(An.rental_series(newer, places, t.indicators))
+    return An.score_forecast(An.forecast(history, horizon=12), actual)

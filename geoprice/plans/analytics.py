@@ -155,6 +155,25 @@ def forecast(monthly: DataFrame, horizon: int = 12, growth_months: int = 12) ->
     )
 
 
+def score_forecast(forecasts: DataFrame, actual: DataFrame) -> DataFrame:
+    """Forecasts against the medians that later arrived, per metro and month.
+
+    (metro, month, forecast_median, actual_median, abs_pct_error, inside_band);
+    only months with both a forecast and an actual median appear.
+    """
+    return forecasts.join(
+        actual.select("metro", "month", F.col("median_value").alias("actual_median")),
+        ["metro", "month"],
+    ).select(
+        "metro",
+        "month",
+        "forecast_median",
+        "actual_median",
+        F.abs(F.col("forecast_median") / F.col("actual_median") - 1).alias("abs_pct_error"),
+        F.col("actual_median").between(F.col("lower"), F.col("upper")).alias("inside_band"),
+    )
+
+
 def yearly_growth_paths(by_metro_year: DataFrame) -> DataFrame:
     """(metro, year, growth): log growth of each metro's yearly median over the previous year."""
     w = Window.partitionBy("metro").orderBy("year")

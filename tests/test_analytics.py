@@ -84,3 +84,15 @@ def test_flags_catch_every_far_off_value_in_the_tables(spark, sf01):
     keys = set(zip(flagged["indicator_id"], flagged["region_id"], flagged["month"]))
     assert len(far) > 0
     assert all(k in keys for k in zip(far["indicator_id"], far["region_id"], far["month"]))
+
+
+def test_forecast_backtest_scores_only_months_after_the_snapshot(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from geoprice import jobs
+
+    scored = jobs.rent_forecast_backtest(spark, sf01)
+    end = spark.read.parquet(f"{sf01}/observations.parquet").agg(F.max("date")).first()[0]
+    rows = scored.collect()
+    assert rows and all(r["month"] > end for r in rows)
+    assert all(r["abs_pct_error"] >= 0 for r in rows)
