@@ -90,3 +90,14 @@ def test_models_beat_the_mean_without_planted_outliers(spark, sf01):
     base = f.test.agg(F.sqrt(F.avg(F.pow(F.col("value") - mean, 2)))).first()[0]
     for r in M.model_report(f).collect():
         assert r["rmse"] < base, r["model"]
+
+
+def test_cross_validation_marks_the_lowest_error_per_model(spark, sf001):
+    rows = jobs._split_rows(spark, sf001).where(F.col("split") == "train").drop("split")
+    out = M.cross_validate(rows, folds=3).collect()
+    assert {r["model"] for r in out} == {"linear_regression", "random_forest"}
+    for model in ("linear_regression", "random_forest"):
+        mine = [r for r in out if r["model"] == model]
+        best = [r for r in mine if r["best"]]
+        assert len(best) == 1 and best[0]["mean_rmse"] == min(r["mean_rmse"] for r in mine)
+        assert all(math.isfinite(r["mean_rmse"]) for r in mine)
