@@ -452,16 +452,18 @@ def _landed(data_dir: str, name: str) -> tuple[str, str]:
 def stream_value_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the landed feed pages as a stream to the clean facts; return the upserted table.
 
-    Progress is kept in a checkpoint, so a rerun applies only pages landed since.
+    Progress is kept in a checkpoint, so a rerun applies only pages landed
+    since; each run folds the new update batches into a new version of the
+    fact state, touching only the keys they update.
     """
     t = Tables(spark, data_dir)
-    base = load_observations(spark, data_dir)
     root = _out(spark, data_dir, "feed_stream")
     folder, name = _landed(data_dir, "value_pages")
     pages = S.file_stream(spark, folder, VALUE_PAGES, glob=name)
-    S.upsert_feed(pages, t.indicators, t.regions, os.path.join(root, "updates"),
-                  os.path.join(root, "checkpoint"))
-    return S.compact_facts(spark, base, os.path.join(root, "updates"), os.path.join(root, "facts"))
+    updates = os.path.join(root, "updates")
+    S.upsert_feed(pages, t.indicators, t.regions, updates, os.path.join(root, "checkpoint"))
+    clean = Fa.clean_facts(Fa.check_facts(t.observations, t.indicators, t.regions))
+    return S.fact_table(S.advance_state(spark, clean, updates, os.path.join(root, "state")))
 
 
 def stream_monthly_rent_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ landed and stops; calling it again later continues from the checkpoint.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import median_from_counts
-from geoprice.plans.facts import VALID, check_facts, feed_elements, merge_updates
+from geoprice.plans.facts import (
+    FACT_COLUMNS,
+    STATE_COLUMNS,
+    VALID,
+    apply_updates,
+    check_facts,
+    feed_elements,
+    initial_state,
+    merge_updates,
+)
 from geoprice.plans.prices import PRICES_WITH, RENTALS
 from geoprice.streaming.sinks import (
     batch_folder,
@@ -115,6 +125,62 @@ def compact_facts(spark: SparkSession, base_facts: DataFrame, updates_path: str,
     return spark.read.parquet(out_path)
 
 
+MANIFEST_DDL = "version string, through_batch int, path string, written_at timestamp"
+
+
+def _latest_version(spark: SparkSession, manifest_path: str):
+    """The newest recorded state version (a small table of one row per version), or None."""
+    prepare_batches(spark, manifest_path, MANIFEST_DDL)
+    rows = (
+        read_batches(spark, manifest_path, MANIFEST_DDL)
+        .orderBy(F.col("through_batch").desc(), F.col("written_at").desc())
+        .limit(1)
+        .collect()
+    )
+    return rows[0] if rows else None
+
+
+def advance_state(
+    spark: SparkSession,
+    base_facts: DataFrame,
+    updates_path: str,
+    state_root: str,
+) -> DataFrame:
+    """Fold update batches newer than the latest state version into a new version.
+
+    Versions are written to new folders and recorded in a manifest (one small
+    file per version); nothing is overwritten.  The first version starts from
+    ``base_facts``.  Returns the newest state (fact columns plus the winning
+    element's fetch_id and pos).
+    """
+    manifest = os.path.join(state_root, "manifest")
+    latest = _latest_version(spark, manifest)
+    if latest is None:
+        state, through = initial_state(base_facts), -1
+    else:
+        state, through = spark.read.parquet(latest["path"]).select(*STATE_COLUMNS), latest["through_batch"]
+    new = applied_updates(spark, updates_path).where(F.col("batch_id") > through)
+    newest = new.agg(F.max("batch_id")).first()[0]
+    if newest is None and latest is not None:
+        return state
+    version = uuid.uuid4().hex
+    path = os.path.join(state_root, "versions", version)
+    advanced = apply_updates(state, new) if newest is not None else state
+    advanced.write.parquet(path)
+    through = int(newest) if newest is not None else through
+    record = spark.createDataFrame(
+        [(version, through, path)], "version string, through_batch int, path string"
+    ).withColumn("written_at", F.current_timestamp())
+    # Record folders are numbered from 0 (through + 1), apart from the empty seed.
+    write_batch(record, manifest, through + 1)
+    return spark.read.parquet(path).select(*STATE_COLUMNS)
+
+
+def fact_table(state: DataFrame) -> DataFrame:
+    """The fact columns of a state: indicator_id, region_id, date, value, updated_at."""
+    return state.select(*FACT_COLUMNS, "updated_at")
+
+
 # -- running median rent per metro and month ---------------------------------
 
 def rental_values(facts: DataFrame, geo: DataFrame, indicators: DataFrame) -> DataFrame:

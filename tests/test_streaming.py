@@ -87,3 +87,48 @@ def test_feed_volume_stream_equals_batch(spark, sf01, tmp_path):
         F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600).alias("window_start")
     ).count()
     assert multiset(got.select("window_start", "n_pages").collect()) == multiset(hours.collect())
+
+
+def test_state_versions_fold_new_batches_only(spark, sf01, tmp_path):
+    t = Tables(spark, sf01)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    pages = t.value_pages
+    base = Fa.clean_facts(Fa.check_facts(t.observations, t.indicators, t.regions))
+    updates, ckpt, state_root = str(tmp_path / "updates"), str(tmp_path / "ckpt"), str(tmp_path / "state")
+    # Newest pages first, oldest last, over two runs.
+    _land(pages.where(F.col("fetch_id") % 2 == 0), landing, "a")
+    S.upsert_feed(S.file_stream(spark, landing, VALUE_PAGES, glob="*.parquet"), t.indicators, t.regions,
+                  updates, ckpt)
+    first = S.advance_state(spark, base, updates, state_root)
+    _land(pages.where(F.col("fetch_id") % 2 == 1), landing, "b")
+    S.upsert_feed(S.file_stream(spark, landing, VALUE_PAGES, glob="*.parquet"), t.indicators, t.regions,
+                  updates, ckpt)
+    second = S.advance_state(spark, base, updates, state_root)
+    again = S.advance_state(spark, base, updates, state_root)
+    elements = Fa.check_facts(Fa.feed_elements(pages), t.indicators, t.regions)
+    want = Fa.merge_updates(base, elements.where(F.col("status") == Fa.VALID))
+    assert first.count() <= second.count()
+    assert multiset(S.fact_table(second).collect()) == multiset(want.collect())
+    assert multiset(S.fact_table(again).collect()) == multiset(want.collect())
+
+
+def test_state_starts_from_the_facts_when_no_page_has_landed(spark, sf01, tmp_path):
+    t = Tables(spark, sf01)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    base = Fa.clean_facts(Fa.check_facts(t.observations, t.indicators, t.regions))
+    updates, ckpt, state_root = str(tmp_path / "updates"), str(tmp_path / "ckpt"), str(tmp_path / "state")
+    S.upsert_feed(S.file_stream(spark, landing, VALUE_PAGES, glob="*.parquet"), t.indicators, t.regions,
+                  updates, ckpt)
+    empty = S.fact_table(S.advance_state(spark, base, updates, state_root))
+    want = Fa.merge_updates(base, S.applied_updates(spark, updates))
+    assert multiset(empty.collect()) == multiset(want.collect())
+    _land(t.value_pages, landing, "all")
+    S.upsert_feed(S.file_stream(spark, landing, VALUE_PAGES, glob="*.parquet"), t.indicators, t.regions,
+                  updates, ckpt)
+    full = S.fact_table(S.advance_state(spark, base, updates, state_root))
+    elements = Fa.check_facts(Fa.feed_elements(t.value_pages), t.indicators, t.regions)
+    assert multiset(full.collect()) == multiset(
+        Fa.merge_updates(base, elements.where(F.col("status") == Fa.VALID)).collect()
+    )
