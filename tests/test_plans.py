@@ -32,3 +32,27 @@ def test_category_filter_reaches_indicator_scan(spark, sf01):
     df = P.rentals(jobs.price_table(spark, sf01))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Rentals)" in text
+
+
+def test_broadcast_only_under_the_row_cap(spark):
+    from geoprice.operators.joins import broadcast_if_small
+
+    big = spark.range(100000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    joined_small = big.join(broadcast_if_small(small, max_rows=100), "k")
+    assert "BroadcastHashJoin" in _plan(joined_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined_big = small.join(broadcast_if_small(big, max_rows=100), "k")
+        assert "SortMergeJoin" in _plan(joined_big)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_fact_validation_does_not_shuffle_the_facts(spark, sf01):
+    from geoprice.plans import facts as Fa
+    from geoprice.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    text = _plan(Fa.check_facts(t.observations, t.indicators, t.regions))
+    assert "SortMergeJoin" not in text and text.count("BroadcastHashJoin") >= 2
