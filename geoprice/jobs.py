@@ -214,6 +214,16 @@ def median_rent_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.median_rent_by_county(price_table(spark, data_dir))
 
 
+def median_rent_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(zip_code, year, median_value, n_obs): the finest place level of the rent medians."""
+    return T.median_by(price_table(spark, data_dir), "zip_code", "year")
+
+
+def home_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year growth of each metro's median home value, and the change in that growth."""
+    return T.rent_growth(median_home_value_by_metro(spark, data_dir))
+
+
 def metro_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.metro_rent_summary(price_table(spark, data_dir))
 

@@ -294,3 +294,23 @@ SELECT metro, count(value) AS n_obs, count(DISTINCT zip_code) AS n_zips,
        median(value) AS median_value
 FROM prices WHERE category = 'Rentals' AND value IS NOT NULL AND metro IS NOT NULL
 GROUP BY 1"""
+
+MEDIAN_RENT_BY_ZIP_SQL = PRICES_WITH + """
+SELECT zip_code, CAST(year(date) AS INTEGER) AS year, median(value) AS median_value,
+       count(value) AS n_obs
+FROM prices WHERE category = 'Rentals' AND value IS NOT NULL AND zip_code IS NOT NULL
+GROUP BY 1, 2"""
+
+HOME_VALUE_GROWTH_SQL = PRICES_WITH + """,
+by_metro AS (
+  SELECT metro, CAST(year(date) AS INTEGER) AS year, median(value) AS median_value
+  FROM prices WHERE category = 'Home values' AND value IS NOT NULL AND metro IS NOT NULL
+  GROUP BY 1, 2),
+g AS (
+  SELECT metro, year, median_value,
+         CASE WHEN lag(year) OVER w = year - 1 AND lag(median_value) OVER w <> 0
+              THEN median_value / lag(median_value) OVER w - 1 END AS growth
+  FROM by_metro WINDOW w AS (PARTITION BY metro ORDER BY year))
+SELECT metro, year, median_value, growth,
+       CASE WHEN lag(year) OVER w = year - 1 THEN growth - lag(growth) OVER w END AS acceleration
+FROM g WINDOW w AS (PARTITION BY metro ORDER BY year)"""

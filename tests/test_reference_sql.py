@@ -46,6 +46,8 @@ CASES = {
     "rent_to_value_ratio": trends.RENT_TO_VALUE_RATIO_SQL,
     "median_rent_by_county": trends.MEDIAN_RENT_BY_COUNTY_SQL,
     "metro_rent_summary": trends.METRO_RENT_SUMMARY_SQL,
+    "median_rent_by_zip": trends.MEDIAN_RENT_BY_ZIP_SQL,
+    "home_value_growth": trends.HOME_VALUE_GROWTH_SQL,
     "load_observations": facts.LOAD_OBSERVATIONS_SQL,
     "invalid_observations": facts.INVALID_OBSERVATIONS_SQL,
     "observation_key_duplicates": facts.OBSERVATION_KEY_DUPLICATES_SQL,
