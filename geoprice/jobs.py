@@ -219,6 +219,11 @@ def median_rent_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.median_by(price_table(spark, data_dir), "zip_code", "year")
 
 
+def median_rent_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(state, city, year, median_value, n_obs): city names repeat across states, so both key."""
+    return T.median_by(price_table(spark, data_dir), "city", "year")
+
+
 def home_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year growth of each metro's median home value, and the change in that growth."""
     return T.rent_growth(median_home_value_by_metro(spark, data_dir))

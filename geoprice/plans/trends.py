@@ -314,3 +314,10 @@ g AS (
 SELECT metro, year, median_value, growth,
        CASE WHEN lag(year) OVER w = year - 1 THEN growth - lag(growth) OVER w END AS acceleration
 FROM g WINDOW w AS (PARTITION BY metro ORDER BY year)"""
+
+MEDIAN_RENT_BY_CITY_SQL = PRICES_WITH + """
+SELECT state, city, CAST(year(date) AS INTEGER) AS year, median(value) AS median_value,
+       count(value) AS n_obs
+FROM prices
+WHERE category = 'Rentals' AND value IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL
+GROUP BY 1, 2, 3"""

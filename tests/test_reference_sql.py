@@ -48,6 +48,7 @@ CASES = {
     "metro_rent_summary": trends.METRO_RENT_SUMMARY_SQL,
     "median_rent_by_zip": trends.MEDIAN_RENT_BY_ZIP_SQL,
     "home_value_growth": trends.HOME_VALUE_GROWTH_SQL,
+    "median_rent_by_city": trends.MEDIAN_RENT_BY_CITY_SQL,
     "load_observations": facts.LOAD_OBSERVATIONS_SQL,
     "invalid_observations": facts.INVALID_OBSERVATIONS_SQL,
     "observation_key_duplicates": facts.OBSERVATION_KEY_DUPLICATES_SQL,
