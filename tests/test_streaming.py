@@ -132,3 +132,17 @@ def test_state_starts_from_the_facts_when_no_page_has_landed(spark, sf01, tmp_pa
     assert multiset(full.collect()) == multiset(
         Fa.merge_updates(base, elements.where(F.col("status") == Fa.VALID)).collect()
     )
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, tmp_path):
+    from geoprice.streaming.sinks import latest_by_key, prepare_batches, read_batches, write_batch
+
+    path = str(tmp_path / "sink")
+    ddl = "k string, v long"
+    prepare_batches(spark, path, ddl)
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], ddl), path, 0)
+    write_batch(spark.createDataFrame([("a", 2)], ddl), path, 1)
+    write_batch(spark.createDataFrame([("a", 2)], ddl), path, 1)  # the same batch again after a failure
+    rows = read_batches(spark, path, ddl)
+    assert rows.count() == 3
+    assert sorted(tuple(r) for r in latest_by_key(rows, ["k"], ["v"]).collect()) == [("a", 2), ("b", 1)]
