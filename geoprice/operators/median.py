@@ -44,6 +44,25 @@ def _covers(rank: Column) -> Column:
     return (F.col("_start") < rank) & (rank <= F.col("_start") + F.col("_c"))
 
 
+def band_histogram(v: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: rows below the band, and each in-band distinct value with its count.
+
+    ``v`` has the keys and ``_v``; ``stats`` one row per group with ``_n``,
+    ``_lo`` and ``_hi``.  The bounds are broadcast after a size check, so the
+    rows are combined map-side and never shuffled by group key.
+    """
+    keys = list(keys)
+    in_band = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    return (
+        v.join(broadcast_if_small(stats), keys, "inner")
+        .groupBy(*keys, "_n", F.when(in_band, F.col("_v")).alias("_bv"))
+        .agg(
+            F.count(F.lit(1)).alias("_c"),
+            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        )
+    )
+
+
 def exact_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -81,15 +100,7 @@ def exact_median(
         .checkpoint(eager=True)
     )
 
-    in_band = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    hist = (
-        v.join(broadcast_if_small(stats), keys, "inner")
-        .groupBy(*keys, "_n", F.when(in_band, F.col("_v")).alias("_bv"))
-        .agg(
-            F.count(F.lit(1)).alias("_c"),
-            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        )
-    )
+    hist = band_histogram(v, stats, keys)
 
     group = Window.partitionBy(*keys)
     before = group.orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)

@@ -73,3 +73,13 @@ def test_approx_quantiles_rank_error(spark):
         at_or_below = below + 1
         assert below <= q * n + 0.001 * n + 1 and at_or_below >= q * n - 0.001 * n - 1
     assert r["n_obs"] == n
+
+
+def test_band_join_is_a_broadcast(spark):
+    from geoprice.operators.median import band_histogram
+
+    v = spark.range(50000).select((F.col("id") % 3).alias("k"), (F.col("id") * 1.0).alias("_v"))
+    stats = spark.createDataFrame([(0, 16667, 1.0, 2.0), (1, 16667, 3.0, 4.0), (2, 16666, 5.0, 6.0)],
+                                  "k long, _n long, _lo double, _hi double")
+    plan = band_histogram(v, stats, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
