@@ -37,19 +37,18 @@ def in_blocks(rows: DataFrame, key: str, spread: str, size: int) -> DataFrame:
     )
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """The runs of rows with equal ``keys`` in sorted batches, without those of one row."""
+def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """The runs of two or more rows with equal ``keys`` in sorted batches, as slices of tables."""
     held: list[pa.RecordBatch] = []
 
-    def whole(table: pa.Table, last: bool) -> tuple[list[tuple[int, int]], int]:
-        n = table.num_rows
-        change = np.zeros(max(n - 1, 0), bool)
+    def runs(table: pa.Table, last: bool) -> tuple[list[slice], int]:
+        change = np.zeros(table.num_rows - 1, bool)
         for key in keys:
             column = table.column(key).to_numpy()
             change |= column[1:] != column[:-1]
-        edges = np.concatenate([[0], np.flatnonzero(change) + 1, [n] if last else []]).astype(np.int64)
-        sizes = np.diff(edges)
-        return [(int(edges[i]), int(sizes[i])) for i in np.flatnonzero(sizes > 1)], int(edges[-1])
+        edges = np.concatenate([[0], np.flatnonzero(change) + 1, [table.num_rows] if last else []]).astype(np.int64)
+        long = np.flatnonzero(np.diff(edges) > 1)
+        return [slice(a, b) for a, b in zip(edges[long].tolist(), edges[long + 1].tolist())], int(edges[-1])
 
     for batch in batches:
         if not batch.num_rows:
@@ -58,11 +57,11 @@ def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
             held.append(batch)  # one long run so far
             continue
         table = pa.Table.from_batches([*held, batch])
-        found, rest = whole(table, last=False)
-        for start, size in found:
-            yield table.slice(start, size)
+        found, rest = runs(table, last=False)
+        if found:
+            yield table, found
         held = table.slice(rest).combine_chunks().to_batches()
     if held:
         table = pa.Table.from_batches(held)
-        for start, size in whole(table, last=True)[0]:
-            yield table.slice(start, size)
+        if found := runs(table, last=True)[0]:
+            yield table, found

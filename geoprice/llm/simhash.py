@@ -104,9 +104,9 @@ def linked_fingerprints(prints: DataFrame, bits: int = 4) -> DataFrame:
     rows = prints.select("print", F.explode(F.array(*keys)).alias("key"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups(batches, ["key", "low", "high"]):
-            # Two prints are most often alone with each other and differ widely.
-            found = list(close_sets(table.column("print").to_numpy().view(np.uint64), bits, 8 - bits))
+        for table, runs in groups(batches, ["key", "low", "high"]):
+            column = table.column("print").to_numpy().view(np.uint64)
+            found = [link for run in runs for link in close_sets(column[run], bits, 8 - bits)]
             if found:
                 signed = np.array(found, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(signed[:, 0]), pa.array(signed[:, 1])], names=["a", "b"])

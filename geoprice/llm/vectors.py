@@ -107,7 +107,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, hashing: Hashing = Hash
                     yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(keys.ravel().view(np.int64))], names=["id", "vector", "bucket"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups(batches, ["bucket", "low", "high"]):
+        for table in (whole.slice(run.start, run.stop - run.start) for whole, runs in groups(batches, ["bucket", "low", "high"]) for run in runs):
             unit, places = unit_vectors(table.column("vector").combine_chunks())
             near = unit @ unit.T >= least
             np.fill_diagonal(near, False)
