@@ -51,8 +51,10 @@ def seeds(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     spaced, back = np.full(place[-1] + SPAN, np.iinfo(np.uint64).max), np.full(place[-1] + SPAN, -1)
     spaced[place], back[place] = runs[inside], inside
     windows = np.lib.stride_tricks.sliding_window_view(spaced, SPAN)
-    chosen = np.unique(back[np.arange(len(windows)) + windows.argmin(1)])
-    chosen = chosen[chosen >= 0]
+    # Full windows, and the only one of a text that has fewer runs.
+    real = back >= 0
+    whole = np.flatnonzero(real[: len(windows)] & (real[SPAN - 1 :] | ~np.append(False, real[: len(windows) - 1])))
+    chosen = np.unique(back[whole + windows[whole].argmin(1)])
     text, key = words.text[chosen], runs[chosen]
     order = np.lexsort((key, text))
     new = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (text[order][1:] != text[order][:-1])])
@@ -217,8 +219,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["id", "first_id", "start", "stop", "same"])
 
     sowing = source.mapInArrow(sown, "seed long, id long, at int")
-    shared = sowing.groupBy("seed").agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.max("id").alias("last_id"))
-    shared = shared.where("first_id < last_id").drop("last_id").checkpoint()
+    shared = sowing.groupBy("seed").agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.count("*").alias("documents"))
+    shared = shared.where("documents > 1").drop("documents").checkpoint()
     matches = sowing.join(shared, "seed").where("id > first_id").select("id", "first_id", "at", "first_at")
     chain = matches.repartition("id").sortWithinPartitions("id", "first_id", "at").mapInArrow(chained, "id long, first_id long, here array<int>, there array<int>")
     chain = chain.checkpoint()
