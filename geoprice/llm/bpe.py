@@ -17,11 +17,13 @@ from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from .words import in_parts
+
 #: How texts are split before merging; the pattern that the rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -120,13 +122,9 @@ def read_vocabulary(path: str) -> bytes:
 def encode(text: str | Column, vocabulary: bytes) -> Column:
     """The ids of each whole text as binary; null and empty texts have none."""
 
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        model = bpe(vocabulary)
-        values, out = texts.tolist(), []
-        for i in range(0, len(values), 500):
-            out += model.encode(values[i : i + 500])
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("binary")
+    def encoded(texts: pa.Array) -> pa.Array:
+        return pa.array([ids for part in in_parts(texts) for ids in bpe(vocabulary).encode(part)], pa.binary())
 
     return encoded(text)
 
@@ -134,9 +132,9 @@ def encode(text: str | Column, vocabulary: bytes) -> Column:
 def decode(ids: str | Column, vocabulary: bytes) -> Column:
     """The bytes that ids stand for.  Cast to string only what ends on whole characters."""
 
-    @F.pandas_udf("binary")
-    def decoded(column: pd.Series) -> pd.Series:
-        return column.map(bpe(vocabulary).decode, na_action="ignore")
+    @F.arrow_udf("binary")
+    def decoded(column: pa.Array) -> pa.Array:
+        return pa.array([x if x is None else bpe(vocabulary).decode(x) for part in in_parts(column) for x in part], pa.binary())
 
     return decoded(ids)
 
@@ -144,8 +142,8 @@ def decode(ids: str | Column, vocabulary: bytes) -> Column:
 def character_starts(ids: str | Column, vocabulary: bytes) -> Column:
     """Where in the text each id begins, in characters: ids that split a character share its index."""
 
-    @F.pandas_udf("array<long>")
-    def starts(column: pd.Series) -> pd.Series:
-        return column.map(bpe(vocabulary).character_starts, na_action="ignore")
+    @F.arrow_udf("array<long>")
+    def starts(column: pa.Array) -> pa.Array:
+        return pa.array([x if x is None else bpe(vocabulary).character_starts(x) for part in in_parts(column) for x in part], pa.list_(pa.int64()))
 
     return starts(ids)

@@ -16,11 +16,11 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import Words
+from .words import Words, in_parts
 
 PATH_SIZE, WORD_SIZE, TRAITS = 160, 8, 4
 FEATURES = PATH_SIZE + WORD_SIZE + TRAITS
@@ -287,8 +287,8 @@ def train(pages: DataFrame, column: str = "html", rows: int = 100, chars: int =
 def main_text(model: BlockLabeller, column: str | Column) -> Column:
     """The main text of each whole page; empty for null pages and pages without any."""
 
-    @F.pandas_udf("string")
-    def extracted(pages: pd.Series) -> pd.Series:
-        return pd.Series(model.extract(pages.tolist()), dtype=object)
+    @F.arrow_udf("string")
+    def extracted(pages: pa.Array) -> pa.Array:
+        return pa.array([text for part in in_parts(pages) for text in model.extract(part)], pa.string())
 
     return extracted(column)

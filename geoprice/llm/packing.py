@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import bpe
+from .words import in_parts
 
 #: Packed at a time in a task: enough for balance, and a few megabytes of ids.
 BLOCK_SEQUENCES = 256
@@ -99,9 +100,8 @@ def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 1024, end: int = 0,
         size, last = 0, np.array([end], "<u4").tobytes()
         for batch in batches:
             key_type = batch.schema.field(0).type
-            keys, texts = batch.column(0).to_pylist(), batch.column(1)
-            for i in range(0, len(keys), 500):
-                for row, ids in zip(keys[i : i + 500], model.encode(texts[i : i + 500].to_pylist())):
+            for keys, texts in zip(in_parts(batch.column(0)), in_parts(batch.column(1))):
+                for row, ids in zip(keys, model.encode(texts)):
                     ids += last
                     held.append((row, 0, ids, len(ids) // 4))
                     size += len(ids) // 4

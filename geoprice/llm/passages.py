@@ -20,7 +20,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from .blocks import groups
-from .words import Words, mix, shingles, text_slices
+from .words import Words, in_parts, mix, shingles, text_slices
 
 #: Words in a seed.
 SEED_WORDS = 5
@@ -179,10 +179,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
 
     def sown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            for part in text_slices(texts):
-                owner, position, value = seeds(texts[part])
-                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(ids[part][owner]), pa.array(position.astype(np.int32))], names=["seed", "id", "at"])
+            for ids, texts in zip(in_parts(batch.column(0)), in_parts(batch.column(1))):
+                for part in text_slices(texts):
+                    owner, position, value = seeds(texts[part])
+                    id_ = np.array(ids[part], np.int64)[owner]
+                    yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(id_), pa.array(position.astype(np.int32))], names=["seed", "id", "at"])
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.list_(pa.int32())
@@ -198,12 +199,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
 
     def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for part in text_slices(texts):
-                words = Words([(t or "").lower() for t in texts[part]])
-                short = (words.word_hashes() >> np.uint64(48)).astype("<u2")
-                values = [short[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
-                yield pa.RecordBatch.from_arrays([ids[part], pa.array(values, pa.binary())], names=["id", "words"])
+            for ids, texts in zip(in_parts(batch.column(0)), in_parts(batch.column(1))):
+                for part in text_slices(texts):
+                    words = Words([(t or "").lower() for t in texts[part]])
+                    short = (words.word_hashes() >> np.uint64(48)).astype("<u2")
+                    values = [short[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[part], pa.int64()), pa.array(values, pa.binary())], names=["id", "words"])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .samples import labelled_sample
-from .words import Words, text_slices
+from .words import Words, in_parts, text_slices
 
 #: Words in a passage.
 PASSAGE_WORDS = 48
@@ -168,8 +168,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
 def score(model: AttentionModel, text: str | Column) -> Column:
     """The probability that a text is of good quality; null and empty texts have one too."""
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts.tolist()))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *map(model.scores, in_parts(texts))]))
 
     return scored(text)

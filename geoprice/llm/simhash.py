@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from .blocks import groups, in_blocks
 from .components import connected_components
+from .words import in_parts
 
 #: Largest number of distinct fingerprints compared in one block: two chunks of half of it.
 BLOCK = 1 << 17
@@ -62,9 +62,9 @@ def fingerprint(text: str | None, words: int = 4) -> int:
 def fingerprints(text: str | Column, words: int = 4) -> Column:
     """The fingerprint of each whole text as a long; null texts count as empty."""
 
-    @F.pandas_udf("long")
-    def column(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def column(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t, words) for part in in_parts(texts) for t in part], pa.int64())
 
     return column(text)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -81,7 +82,13 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def text_slices(texts: Sequence[str | None], chars: int = 1_500_000) -> Iterator[slice]:
+def in_parts(column: pa.Array, rows: int = 256) -> Iterator[list[str | None]]:
+    """The texts of an Arrow column, as Python strings only a few at a time."""
+    for start in range(0, len(column), rows):
+        yield column.slice(start, rows).to_pylist()
+
+
+def text_slices(texts: Sequence[str | None], chars: int = 400_000) -> Iterator[slice]:
     """Cut a batch into runs of about ``chars`` characters, to bound the arrays made for each.
 
     A text longer than that forms a run of its own; no text is cut.
