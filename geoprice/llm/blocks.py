@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoprice.operators.joins import broadcast_if_small
+
 
 def in_blocks(rows: DataFrame, key: str, spread: str, size: int) -> DataFrame:
     """Give ``rows`` the columns ``low`` and ``high``, and sort each partition by block.
@@ -25,6 +27,7 @@ def in_blocks(rows: DataFrame, key: str, spread: str, size: int) -> DataFrame:
     """
     large = rows.groupBy(key).count().where(F.col("count") > size)
     large = large.select(key, F.ceil(F.col("count") / size).cast("int").alias("chunks"))
+    large = broadcast_if_small(large.checkpoint())  # else all rows would be shuffled twice
     chunks = F.coalesce("chunks", F.lit(1))
     return (
         rows.join(large, key, "left")

@@ -30,8 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space between other white space may belong to a longer run, so such a text is encoded whole.
 _RUN = re.compile(r"\s \s")
 
-#: Words kept between batches; beyond it the table starts anew.
-_TABLE_WORDS = 400_000
+#: Words in the table before a new one is begun, which takes over what is used again.
+_TABLE_WORDS = 130_000
 
 
 def byte_characters() -> list[str]:
@@ -72,6 +72,7 @@ class Bpe:
         for token, i in vocabulary.items():
             self.tokens[i] = bytes(byte_of[c] for c in token)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -80,8 +81,8 @@ class Bpe:
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each whole text; a null text counts as empty."""
         if len(self.words) > _TABLE_WORDS:
-            self.words = {}
-        words = self.words
+            self.words, self.older = {}, self.words
+        words, older = self.words, self.older
         split: list[list[str]] = []
         for text in texts:
             text = text or ""
@@ -91,7 +92,9 @@ class Bpe:
                 # A space stays with the word after it.
                 first, *rest = text.split(" ")
                 split.append([first, *[" " + word for word in rest]])
-        missing = list(set().union(*split) - words.keys())
+        missing = set().union(*split) - words.keys()
+        words.update((word, older[word]) for word in missing & older.keys())
+        missing = list(missing - words.keys())
         words.update(zip(missing, self._ids(missing)))
         return [b"".join(map(words.__getitem__, parts)) for parts in split]
 
@@ -107,7 +110,7 @@ class Bpe:
         return np.cumsum(opens)[np.cumsum(sizes) - sizes] - 1 if len(numbers) else np.zeros(0, np.int64)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def bpe(blob: bytes) -> Bpe:
     """One tokenizer for each vocabulary and Python process."""
     return Bpe(blob)

@@ -86,6 +86,7 @@ def in_parts(column: pa.Array, rows: int = 256) -> Iterator[list[str | None]]:
     """The texts of an Arrow column, as Python strings only a few at a time."""
     for start in range(0, len(column), rows):
         yield column.slice(start, rows).to_pylist()
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: Sequence[str | None], chars: int = 400_000) -> Iterator[slice]:
