@@ -5,13 +5,14 @@
 ``metro_pages``, ``metro_backup``, ``value_pages``).  Each job reads what it
 needs with the declared schemas and returns a DataFrame.  Jobs that produce a
 table (geo, prices, clean facts, exports, streams) write it under the session's
-shared checkpoint folder, replacing an earlier run's copy, and return the table
-read back from storage.
+shared checkpoint folder, each run in a folder of its own, and return the table
+read back from storage, so a rerun leaves earlier results readable.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
+    path = os.path.join(path, uuid.uuid4().hex)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -458,10 +460,9 @@ def extract_metro_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streams -----------------------------------------------------------------
 
-def _landed(data_dir: str, name: str) -> tuple[str, str]:
-    """(folder, file name) of a raw table stored as one Parquet file, for a file stream."""
-    path = table_path(data_dir, name)
-    return os.path.dirname(path), os.path.basename(path)
+def _landed(data_dir: str, name: str) -> str:
+    """Pattern of a raw table's files for a file stream: one file, a folder of parts, or later files beside it."""
+    return table_path(data_dir, f"{name}*")
 
 
 def stream_value_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,8 +474,7 @@ def stream_value_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     root = _out(spark, data_dir, "feed_stream")
-    folder, name = _landed(data_dir, "value_pages")
-    pages = S.file_stream(spark, folder, VALUE_PAGES, glob=name)
+    pages = S.file_stream(spark, _landed(data_dir, "value_pages"), VALUE_PAGES)
     updates = os.path.join(root, "updates")
     S.upsert_feed(pages, t.indicators, t.regions, updates, os.path.join(root, "checkpoint"))
     clean = Fa.clean_facts(Fa.check_facts(t.observations, t.indicators, t.regions))
@@ -485,8 +485,7 @@ def stream_monthly_rent_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the monthly median rent per metro over facts arriving as a stream."""
     t = Tables(spark, data_dir)
     root = _out(spark, data_dir, "monthly_median_stream")
-    folder, name = _landed(data_dir, "observations")
-    facts = S.file_stream(spark, folder, OBSERVATIONS, glob=name)
+    facts = S.file_stream(spark, _landed(data_dir, "observations"), OBSERVATIONS)
     S.monthly_median_rent(facts, geo_table(spark, data_dir), t.indicators, root,
                           os.path.join(root, "checkpoint"))
     return S.monthly_median_table(spark, root)
@@ -495,8 +494,7 @@ def stream_monthly_rent_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, elements and withdrawn values per hour of fetch time, as pages land."""
     root = _out(spark, data_dir, "feed_volume_stream")
-    folder, name = _landed(data_dir, "value_pages")
-    pages = S.file_stream(spark, folder, VALUE_PAGES, glob=name)
+    pages = S.file_stream(spark, _landed(data_dir, "value_pages"), VALUE_PAGES)
     S.feed_volume(pages, os.path.join(root, "table"), os.path.join(root, "checkpoint"))
     return S.feed_volume_table(spark, os.path.join(root, "table"))
 
