@@ -71,6 +71,7 @@ class Bpe:
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.tokens[i] = bytes(byte_of[c] for c in token)
+        self.sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -78,6 +79,21 @@ class Bpe:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word.
+
+        Words that begin with one space do not merge with what stands before them.  They
+        are encoded as one text, which is faster, and its ids are cut where each word ends.
+        """
+        spaced = [w for w in words if len(w) > 1 and w[0] == " " and not w[1].isspace()]
+        ids = self._ids(["".join(spaced)])[0]
+        ends = np.cumsum(np.fromiter((len(w.encode()) for w in spaced), np.int64, len(spaced)))
+        cuts = (4 * np.searchsorted(np.cumsum(self.sizes[np.frombuffer(ids, "<u4")]), ends) + 4).tolist()
+        found = {w: ids[a:b] for w, a, b in zip(spaced, [0, *cuts], cuts)}
+        others = [w for w in words if w not in found]
+        found.update(zip(others, self._ids(others)))
+        return found
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each whole text; a null text counts as empty."""
         if len(self.words) > _TABLE_WORDS:
@@ -92,10 +108,9 @@ class Bpe:
                 # A space stays with the word after it.
                 first, *rest = text.split(" ")
                 split.append([first, *[" " + word for word in rest]])
-        missing = set().union(*split) - words.keys()
-        words.update((word, older[word]) for word in missing & older.keys())
-        missing = list(missing - words.keys())
-        words.update(zip(missing, self._ids(missing)))
+        missing = set().union(*split).difference(words)
+        words.update({word: older[word] for word in missing if word in older})
+        words.update(self._word_ids(list(missing.difference(words))))
         return [b"".join(map(words.__getitem__, parts)) for parts in split]
 
     def decode(self, ids: bytes) -> bytes:
@@ -105,7 +120,7 @@ class Bpe:
     def character_starts(self, ids: bytes) -> np.ndarray:
         """For each id, the index of the character in which its first byte lies."""
         numbers = np.frombuffer(ids, "<u4")
-        sizes = np.fromiter((len(self.tokens[i]) for i in numbers.tolist()), np.int64, len(numbers))
+        sizes = self.sizes[numbers]
         opens = (np.frombuffer(self.decode(ids), np.uint8) & 0xC0) != 0x80
         return np.cumsum(opens)[np.cumsum(sizes) - sizes] - 1 if len(numbers) else np.zeros(0, np.int64)
 
