@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from geoprice.functions.regions import county_token, state_token, zip_code
 from geoprice.operators.matching import first_match
 from geoprice.operators.quality import any_null
-from geoprice.operators.sampling import sample_rows
+from geoprice.operators.sampling import number_copies, sample_rows
 from geoprice.plans import analytics as An
 from geoprice.plans import audit as A
 from geoprice.plans import facts as Fa
@@ -33,7 +33,7 @@ from geoprice.session import dataset_tag, work_folder
 from geoprice.sources.files import read_csv, snapshot, write_csv
 from geoprice.sources.html import metro_names
 from geoprice.sources.schemas import OBSERVATIONS, PRICES, VALUE_PAGES
-from geoprice.sources.tables import Tables, table_path, with_row_id
+from geoprice.sources.tables import Tables, table_path
 from geoprice.streaming import flows as S
 
 
@@ -351,11 +351,22 @@ def any_null_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- sampling and models -----------------------------------------------------
 
-def _prices_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table carrying each fact's stored-row id, for repeatable sampling."""
+_COPY_NUMBERS = ("fact_copy", "place_copy")
+
+
+def _numbered_prices(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
+    """One category's price rows, with numbers that tell equal rows apart for repeatable draws.
+
+    Facts and places are numbered before they are joined, so only the category's
+    narrow fact rows are shuffled.
+    """
     t = Tables(spark, data_dir)
-    return P.build_prices(with_row_id(t.observations), geo_table(spark, data_dir), t.indicators,
-                          carry=("row_id",))
+    codes = P.in_category(t.indicators, category).select("indicator_id")
+    facts = t.observations.join(F.broadcast(codes), "indicator_id", "left_semi")
+    geo = geo_table(spark, data_dir)
+    geo = geo.select(*[c for c in geo.columns if c in P.PRICE_COLUMNS])
+    return P.build_prices(number_copies(facts, "fact_copy"), number_copies(geo, "place_copy"),
+                          t.indicators, carry=_COPY_NUMBERS)
 
 
 def rental_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,18 +374,19 @@ def rental_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.with_split(M.training_rows(P.rentals(_prices_with_ids(spark, data_dir))))
+    # Drawn while the rows still have their metro, which tells the repeats of a fact apart.
+    return M.training_rows(M.with_split(_numbered_prices(spark, data_dir, P.RENTALS)))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with split 'train' (80%) or 'test' (20%), seed 17, partitioning-independent."""
-    return _split_rows(spark, data_dir).drop("row_id")
+    return _split_rows(spark, data_dir).drop(*_COPY_NUMBERS)
 
 
 def sample_home_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1% Bernoulli sample of the home-value rows, repeatable whatever the partitioning."""
-    rows = P.home_values(_prices_with_ids(spark, data_dir))
-    return sample_rows(rows, fraction=0.01, seed=17).drop("row_id")
+    rows = _numbered_prices(spark, data_dir, P.HOME_VALUES)
+    return sample_rows(rows, fraction=0.01, seed=17).drop(*_COPY_NUMBERS)
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:

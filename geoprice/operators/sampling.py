@@ -5,8 +5,8 @@ stream, so the same seed gives different rows when the input is partitioned
 differently (or recomputed after an executor loss).  Here each row's random
 number is a hash of the seed and the row's identifying columns, mapped to
 [0, 1).  The draw is map-only, needs no shuffle, and gives the same rows
-whatever the partitioning.  Give an identity column (such as a source row id)
-among ``keys`` to make exact copies independent of each other.
+whatever the partitioning.  Number equal rows with ``number_copies`` first to make
+their draws independent of each other.
 """
 
 from __future__ import annotations
@@ -18,6 +18,25 @@ from pyspark.sql import functions as F
 
 _TWO_53 = float(2 ** 53)
 
+# Copies of one row that a single task writes out; more are shared among tasks.
+_COPIES_PER_TASK = 100_000
+
+
+def number_copies(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a column ``name`` that numbers equal rows from 0.
+
+    The numbers depend on how often a row occurs, not on the files or partitions that
+    hold it.  Equal rows are counted before the shuffle, so very many copies of one
+    row are no bottleneck.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    few = counted.where(F.col("_copies") <= _COPIES_PER_TASK).withColumn("_first", F.lit(0).cast("long"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(_COPIES_PER_TASK).cast("long"))
+    many = counted.where(F.col("_copies") > _COPIES_PER_TASK).withColumn("_first", F.explode(starts))
+    last = F.least(F.col("_copies"), F.col("_first") + _COPIES_PER_TASK) - 1
+    rows = few.unionByName(many.repartition(*df.columns, "_first"))
+    return rows.select(*df.columns, F.explode(F.sequence("_first", last)).alias(name))
+
 
 def row_uniform(seed: int, keys: Sequence[str | Column]) -> Column:
     """A uniform number in [0, 1) determined by the seed and the key columns."""

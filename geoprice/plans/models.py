@@ -45,8 +45,8 @@ def training_rows(rental_rows: DataFrame) -> DataFrame:
 def with_split(rows: DataFrame, seed: int = SPLIT_SEED, weights=(0.8, 0.2), id_cols=None) -> DataFrame:
     """Rows with ``split`` 'train' or 'test', drawn from a hash of the seed and the row.
 
-    ``id_cols`` (default: all columns) identify a row; include a source row id to
-    send exact copies to sides independently.
+    ``id_cols`` (default: all columns) identify a row; number equal rows first to
+    send them to sides independently.
     """
     keys = list(id_cols) if id_cols is not None else rows.columns
     return rows.withColumn("split", split_column(list(weights), ["train", "test"], seed, keys))
@@ -91,23 +91,20 @@ class FittedModels:
 def fit_models(split_rows: DataFrame) -> FittedModels:
     """Fit the feature stages once on the training rows, then both models on their features.
 
-    The training rows, then their features, are persisted (memory, spilling
-    to disk) only while the fits run: the feature stages take three passes
-    and the models several more.
+    The split rows are checkpointed once; fits, counts and scores all read that copy.
+    The features are persisted (memory, spilling to disk) only while the models are
+    fitted, which takes several passes.
     """
-    train = split_rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    test = split_rows.where(F.col("split") == "test")
+    rows = split_rows.checkpoint()
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    features = Pipeline(stages=feature_stages()).fit(train)
+    train_f = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        features = Pipeline(stages=feature_stages()).fit(train)
-        train_f = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            linear = linear_model().fit(train_f)
-            forest = forest_model().fit(train_f)
-        finally:
-            train_f.unpersist()
+        linear = linear_model().fit(train_f)
+        forest = forest_model().fit(train_f)
     finally:
-        train.unpersist()
-    return FittedModels(features, linear, forest, split_rows.where(F.col("split") == "train"), test)
+        train_f.unpersist()
+    return FittedModels(features, linear, forest, train, test)
 
 
 def predictions(fitted: FittedModels, model: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geoprice.sources.schemas import RAW_TABLES
 
@@ -20,15 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add a stable identity for each stored row: a hash of its file and position in the file.
-
-    The value does not change with how the file is split into partitions, so
-    it can tell exact copies apart in repeatable sampling.
-    """
-    return df.select("*", F.xxhash64("_metadata.file_name", "_metadata.row_index").alias(name))
-
-
 class Tables:
     """Lazy accessors for the raw tables of one data folder.
 

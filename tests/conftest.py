@@ -20,8 +20,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     ckpt = str(tmp_path_factory.mktemp("checkpoints"))
+    # A folder of this run's own, so that streams start from the beginning.
     session = build_session("local[4]", app_name="geoprice-tests", shuffle_partitions=8,
-                            checkpoint_dir=ckpt)
+                            checkpoint_dir=ckpt, extra_conf={"spark.checkpoint.dir": ckpt})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from conftest import multiset
 from geoprice import jobs
+from geoprice.operators import sampling
 from geoprice.operators.sampling import fold_column, sample_rows, split_column
+from geoprice.sources.schemas import RAW_TABLES
+from geoprice.sources.tables import table_path
 
 
 def _rows(df):
@@ -56,11 +60,24 @@ def test_home_value_sample_within_tolerance_and_a_subset(spark, sf01):
     k = sample.count()
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     assert sample.exceptAll(population).count() == 0
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        assert multiset(jobs.sample_home_values(spark, sf01).collect()) == multiset(sample.collect())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_draws_do_not_depend_on_how_the_facts_are_stored(spark, sf01, tmp_path):
+    for name in RAW_TABLES:
+        if name != "observations":
+            os.symlink(table_path(sf01, name), table_path(tmp_path, name))
+    facts = spark.read.parquet(table_path(sf01, "observations"))
+    facts.repartition(3, "value").write.parquet(table_path(str(tmp_path), "observations"))
+    for job in (jobs.sample_home_values, jobs.train_test_split):
+        assert multiset(job(spark, str(tmp_path)).collect()) == multiset(job(spark, sf01).collect())
+
+
+def test_equal_rows_are_numbered_apart(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_COPIES_PER_TASK", 10)
+    df = spark.range(60).select(F.when(F.col("id") < 37, "a").when(F.col("id") < 47, "b").alias("v"), F.lit(None).alias("w"))
+    rows = sampling.number_copies(df, "copy").collect()
+    expected = [(v, None, i) for v, n in (("a", 37), ("b", 10), (None, 13)) for i in range(n)]
+    assert multiset(rows) == multiset(expected)
 
 
 def test_train_test_split_counts(spark, sf01):
