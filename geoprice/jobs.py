@@ -24,8 +24,10 @@ from geoprice.operators.quality import any_null
 from geoprice.operators.sampling import number_copies, sample_rows
 from geoprice.plans import analytics as An
 from geoprice.plans import audit as A
+from geoprice.plans import dashboard as D
 from geoprice.plans import facts as Fa
 from geoprice.plans import geo as G
+from geoprice.plans import history as H
 from geoprice.plans import models as M
 from geoprice.plans import prices as P
 from geoprice.plans import trends as T
@@ -251,6 +253,24 @@ def rent_to_value_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.rent_to_value_ratio(price_table(spark, data_dir))
 
 
+def rent_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median rent per metro, year and bedroom count."""
+    return D.rent_by_bedrooms(price_table(spark, data_dir), Tables(spark, data_dir).indicator_bedrooms)
+
+
+def publish_rent_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write monthly median rents and their growth at every place level, from the current facts."""
+    geo = geo_table(spark, data_dir, one_metro=True)
+    prices = P.build_prices(merge_value_updates(spark, data_dir), geo, Tables(spark, data_dir).indicators)
+    return _write(D.rent_dashboard(prices), _out(spark, data_dir, "rent_dashboard"))
+
+
+def estimate_zip_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest year's rent of every zip code, with or without rental data of its own."""
+    t, geo = Tables(spark, data_dir), geo_table(spark, data_dir, one_metro=True)
+    return D.zip_rent_estimates(P.build_prices(t.observations, geo, t.indicators), geo)
+
+
 # -- facts and the value feed ------------------------------------------------
 
 def _checked_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +289,18 @@ def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fa.clean_facts(checked)
 
 
+def load_text_snapshot(spark: SparkSession, data_dir: str, text_path: str) -> DataFrame:
+    """Clean facts from comma-separated text with a header and NA for missing values.
+
+    Cells may hold line breaks, so each file is read by one task: deliver large
+    snapshots in several files.
+    """
+    t = Tables(spark, data_dir)
+    facts = read_csv(spark, text_path, schema=OBSERVATIONS, null_value="NA")
+    checked = Fa.check_facts(facts, t.indicators, t.regions)
+    return Fa.clean_facts(_write(checked, _out(spark, data_dir, "checked_text"), partition_by=["status"]))
+
+
 def invalid_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fa.quarantined_facts(_checked_facts(spark, data_dir))
 
@@ -283,18 +315,38 @@ def ingest_value_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write(updates, _out(spark, data_dir, "feed_updates"))
 
 
-def merge_value_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed into the clean facts; unknown feed keys go to a quarantine table."""
+def _known_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed elements with a known indicator and region; the others are written apart."""
     t = Tables(spark, data_dir)
-    clean = load_observations(spark, data_dir)
-    elements = Fa.feed_elements(t.value_pages)
     checked = _write(
-        Fa.check_facts(elements, t.indicators, t.regions),
+        Fa.check_facts(Fa.feed_elements(t.value_pages), t.indicators, t.regions),
         _out(spark, data_dir, "checked_feed"),
         partition_by=["status"],
     )
-    good = checked.where(F.col("status") == Fa.VALID).drop("status")
-    return _write(Fa.merge_updates(clean, good), _out(spark, data_dir, "merged_facts"))
+    return checked.where(F.col("status") == Fa.VALID).drop("status")
+
+
+def merge_value_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the feed into the clean facts; unknown feed keys go to a quarantine table."""
+    merged = Fa.merge_updates(load_observations(spark, data_dir), _known_updates(spark, data_dir))
+    return _write(merged, _out(spark, data_dir, "merged_facts"))
+
+
+def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every value each fact has had, with the time in which it was current."""
+    history = H.version_history(load_observations(spark, data_dir), _known_updates(spark, data_dir))
+    return _write(history, _out(spark, data_dir, "fact_versions"))
+
+
+def regular_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current facts as monthly series without gaps."""
+    return _write(H.monthly_series(merge_value_updates(spark, data_dir)), _out(spark, data_dir, "monthly_series"))
+
+
+def feed_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that the feed added, revised and withdrew, per category and month."""
+    t = Tables(spark, data_dir)
+    return H.revision_report(load_observations(spark, data_dir), _known_updates(spark, data_dir), t.indicators)
 
 
 def facts_by_region_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,12 +508,20 @@ def load_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_rentals(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """Write the rental price rows as CSV in ascending date order; return the export read back."""
-    path = _out(spark, data_dir, "rentals_csv")
+    return _export(P.rentals(price_table(spark, data_dir)), _out(spark, data_dir, "rentals_csv"), single_file)
+
+
+def export_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the price rows of every category as CSV in ascending date order; return them read back."""
+    return _export(price_table(spark, data_dir), _out(spark, data_dir, "prices_csv"))
+
+
+def _export(prices: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
+    path = os.path.join(folder, uuid.uuid4().hex)
     # Region and indicator break date ties, so one busy month can still be split
     # across several sorted partitions.
-    write_csv(P.rentals(price_table(spark, data_dir)), path,
-              sort_by=["date", "region_id", "indicator_id"], single_file=single_file)
-    return read_csv(spark, path, schema=PRICES, multiline=False)
+    write_csv(prices, path, sort_by=["date", "region_id", "indicator_id"], single_file=single_file)
+    return read_csv(prices.sparkSession, path, schema=PRICES)
 
 
 def extract_metro_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -539,15 +599,14 @@ def rent_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast made from the fact snapshot against the feed's newer months.
 
     The forecast uses the snapshot only.  The actual medians come from the
-    snapshot upserted with the feed, for the months after the snapshot's last.
+    feed, for the months after the snapshot's last, which hold no snapshot facts.
     """
     t = Tables(spark, data_dir)
     places = G.metro_geo(t.regions, t.zip_lookup, t.zip_metro)
     history = An.monthly_metro_median(An.rental_series(t.observations, places, t.indicators))
-    clean = Fa.clean_facts(Fa.check_facts(t.observations, t.indicators, t.regions))
-    feed = Fa.check_facts(Fa.feed_elements(t.value_pages), t.indicators, t.regions)
-    merged = Fa.merge_updates(clean, feed.where(F.col("status") == Fa.VALID))
     snapshot_end = t.observations.agg(F.max(F.last_day("date")).alias("end"))
-    newer = merged.crossJoin(F.broadcast(snapshot_end)).where(F.col("date") > F.col("end")).drop("end")
+    feed = Fa.feed_elements(t.value_pages).crossJoin(F.broadcast(snapshot_end)).where(F.col("date") > F.col("end"))
+    feed = Fa.check_facts(feed.drop("end"), t.indicators, t.regions).where(F.col("status") == Fa.VALID)
+    newer = Fa.merge_updates(t.observations.limit(0), feed)
     actual = An.monthly_metro_median(An.rental_series(newer, places, t.indicators))
     return An.score_forecast(An.forecast(history, horizon=12), actual)

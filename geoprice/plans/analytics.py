@@ -101,19 +101,25 @@ def monthly_metro_median(series: DataFrame) -> DataFrame:
     return exact_median(rows, ["metro", "month"], "value")
 
 
+#: Monthly spread of the log median assumed for a metro with too few months to measure it.
+UNKNOWN_VOLATILITY = 0.02
+
+
 def _month_index(c: F.Column) -> F.Column:
     return (F.year(c) * 12 + F.month(c) - 1).cast("double")
 
 
 def forecast(monthly: DataFrame, horizon: int = 12, growth_months: int = 12) -> DataFrame:
-    """Next ``horizon`` months of median rent per metro, from its own recent history.
+    """The ``horizon`` months after the last of ``monthly``, per metro, from its own history.
 
     The forecast starts at the metro's latest monthly median and grows at the
-    median 12-month log change of its last ``growth_months`` months.  The 95%
+    median 12-month log change of its last ``growth_months`` months.  A metro with less
+    than 13 months, or whose data ended over a year before the others', keeps its
+    latest median and has ``is_carried``.  The 95%
     band combines month-to-month volatility, which grows with the square root
     of the horizon, with the spread of the 12-month changes, scaled by the
     horizon.  Each metro's months form one bounded window partition (at most
-    a few hundred rows).  Metros need 13 months of history.
+    a few hundred rows).
     """
     m = monthly.where(F.col("median_value") > 0).select(
         "metro", _month_index(F.col("month")).alias("t"), F.log("median_value").alias("y")
@@ -132,12 +138,16 @@ def forecast(monthly: DataFrame, horizon: int = 12, growth_months: int = 12) ->
         F.max_by("y", "t").alias("anchor"),
         F.median(F.when(recent, F.col("d12"))).alias("g12"),
         F.coalesce(F.stddev_samp(F.when(recent, F.col("d12"))), F.lit(0.0)).alias("s12"),
-        F.coalesce(F.stddev_samp("d1"), F.lit(0.0)).alias("s1"),
+        F.coalesce(F.stddev_samp("d1"), F.lit(UNKNOWN_VOLATILITY)).alias("s1"),
         F.count(F.lit(1)).alias("n_months"),
-    ).where(F.col("g12").isNotNull())
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).withColumn(
-        "t", F.col("t_last") + F.col("h")
     )
+    end = F.broadcast(m.agg(F.max("t").alias("end")))
+    fit = fit.crossJoin(end).withColumn("is_carried", F.col("g12").isNull() | (F.col("t_last") <= F.col("end") - 12))
+    fit = fit.withColumn("g12", F.when(F.col("is_carried"), 0.0).otherwise(F.col("g12")))
+    # h counts the months from the metro's own last one.
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step")).withColumn(
+        "t", F.col("end") + F.col("_step")
+    ).withColumn("h", F.col("t") - F.col("t_last"))
     level = F.col("anchor") + F.col("g12") * F.col("h") / 12
     band = 1.96 * F.sqrt(
         F.col("h") * F.col("s1") * F.col("s1") + F.pow(F.col("h") / 12 * F.col("s12"), 2)
@@ -152,6 +162,7 @@ def forecast(monthly: DataFrame, horizon: int = 12, growth_months: int = 12) ->
         F.exp(level + band).alias("upper"),
         (F.exp(F.col("g12")) - 1).alias("trend_per_year"),
         F.col("n_months").alias("n_months_fitted"),
+        "is_carried",
     )
 
 
@@ -169,7 +180,7 @@ def score_forecast(forecasts: DataFrame, actual: DataFrame) -> DataFrame:
         "month",
         "forecast_median",
         "actual_median",
-        F.abs(F.col("forecast_median") / F.col("actual_median") - 1).alias("abs_pct_error"),
+        F.abs(F.try_divide("forecast_median", "actual_median") - 1).alias("abs_pct_error"),
         F.col("actual_median").between(F.col("lower"), F.col("upper")).alias("inside_band"),
     )
 
@@ -200,7 +211,7 @@ def trajectory_clusters(paths: DataFrame, years: list[int], k: int = 4, seed: in
     """(metro, cluster, n_years, mean_growth): k-means over growth paths across ``years``.
 
     A year a metro lacks is filled with its own mean growth, so the path shape
-    drives the grouping.  ``k`` is capped by the number of metros.
+    drives the grouping.
     """
     wide = paths.groupBy("metro").pivot("year", years).agg(F.first("growth"))
     stats = paths.groupBy("metro").agg(
@@ -212,8 +223,7 @@ def trajectory_clusters(paths: DataFrame, years: list[int], k: int = 4, seed: in
         *[F.coalesce(F.col(f"`{c}`"), F.col("mean_growth")).alias("g" + c) for c in cols],
     )
     features = VectorAssembler(inputCols=["g" + c for c in cols], outputCol="features").transform(filled)
-    n = features.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select("metro", F.col("cluster").cast("int"), "n_years", "mean_growth")
 
 

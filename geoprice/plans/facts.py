@@ -69,7 +69,7 @@ def key_duplicates(observations: DataFrame) -> DataFrame:
         observations.groupBy(*FACT_KEY)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("value").alias("n_values"),
+            F.size(F.collect_set("value")).cast("long").alias("n_values"),
             F.count_if(F.col("value").isNull()).alias("n_null"),
         )
         .where(F.col("n_rows") >= 2)
@@ -240,8 +240,8 @@ SELECT fetch_id, CAST(e.pos AS INTEGER) AS pos, page_no, fetched_at,
 FROM value_pages,
      LATERAL (SELECT unnest(rows) AS el, generate_subscripts(rows, 1) AS pos) e"""
 
-MERGE_VALUE_UPDATES_SQL = (
-    "WITH " + _CHECKED_CTE + """,
+# The checked facts and the feed elements with a known indicator and region.
+FEED_WITH = "WITH " + _CHECKED_CTE + """,
 feed AS (
   SELECT fetch_id, e.pos, fetched_at, e.el.indicator_id, e.el.region_id, e.el.date, e.el.value
   FROM value_pages,
@@ -249,7 +249,10 @@ feed AS (
 good_feed AS (
   SELECT * FROM feed
   WHERE indicator_id IN (SELECT indicator_id FROM indicators)
-    AND region_id IN (SELECT region_id FROM regions)),
+    AND region_id IN (SELECT region_id FROM regions))"""
+
+MERGE_VALUE_UPDATES_SQL = (
+    FEED_WITH + """,
 winners AS (
   SELECT indicator_id, region_id, date,
          arg_max_null(value, (fetched_at, fetch_id, pos)) AS value,

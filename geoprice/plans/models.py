@@ -69,8 +69,12 @@ def feature_stages() -> list:
 
 
 def linear_model(max_iter: int = 10) -> LinearRegression:
-    """Least squares with intercept and no regularisation."""
-    return LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter)
+    """Least squares with intercept and no regularisation.
+
+    The solver is named because the default changes with the number of features, and so
+    with the number of zips.
+    """
+    return LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter, solver="l-bfgs")
 
 
 def forest_model(seed: int = FOREST_SEED) -> RandomForestRegressor:

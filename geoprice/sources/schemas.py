@@ -28,6 +28,11 @@ INDICATORS = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+INDICATOR_BEDROOMS = T.StructType([
+    T.StructField("indicator_id", T.StringType()),
+    T.StructField("bedrooms", T.IntegerType()),
+])
+
 ZIP_LOOKUP = T.StructType([
     T.StructField("zip", T.LongType()),
     T.StructField("lat", T.DoubleType()),
@@ -114,6 +119,7 @@ RAW_TABLES = {
     "observations": OBSERVATIONS,
     "regions": REGIONS,
     "indicators": INDICATORS,
+    "indicator_bedrooms": INDICATOR_BEDROOMS,
     "zip_lookup": ZIP_LOOKUP,
     "zip_metro": ZIP_METRO,
     "city_names": CITY_NAMES,

@@ -34,6 +34,3 @@ class Tables:
         if name in RAW_TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
-
-    def views(self) -> dict[str, DataFrame]:
-        return {name: read_table(self.spark, self.data_dir, name) for name in RAW_TABLES}

@@ -96,3 +96,29 @@ def test_forecast_backtest_scores_only_months_after_the_snapshot(spark, sf01):
     rows = scored.collect()
     assert rows and all(r["month"] > end for r in rows)
     assert all(r["abs_pct_error"] >= 0 for r in rows)
+
+
+def test_forecast_covers_short_and_ended_histories(spark):
+    full = [("full", _month_end(i), 1000.0 + i, 5) for i in range(48)]
+    ended = [("ended", _month_end(i), 500.0 + i, 5) for i in range(24)]
+    rows = full + ended + [("short", _month_end(47), 800.0, 1)]
+    df = spark.createDataFrame(rows, "metro string, month date, median_value double, n_obs long")
+    out = An.forecast(df, horizon=12).collect()
+    want = {_month_end(48 + h) for h in range(12)}
+    for metro, carried in (("full", False), ("ended", True), ("short", True)):
+        mine = [r for r in out if r["metro"] == metro]
+        assert {r["month"] for r in mine} == want and {r["is_carried"] for r in mine} == {carried}
+    assert all(abs(r["forecast_median"] - 800.0) < 1e-9 for r in out if r["metro"] == "short")
+
+
+def test_zip_estimates_beat_the_overall_median_and_leave_out_the_zip_itself(spark, sf01):
+    from statistics import median
+
+    from geoprice import jobs
+
+    rows = jobs.estimate_zip_rents(spark, sf01).collect()
+    assert len({r["zip_code"] for r in rows}) == len(rows) and all(0 < r["estimate"] < float("inf") for r in rows)
+    seen = [r for r in rows if r["observed"] is not None]
+    middle = median(r["observed"] for r in seen)
+    assert len(seen) >= 50
+    assert median(abs(r["estimate"] - r["observed"]) for r in seen) < median(abs(middle - r["observed"]) for r in seen)

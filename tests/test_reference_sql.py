@@ -9,7 +9,7 @@ import pytest
 
 from conftest import multiset
 from geoprice import jobs
-from geoprice.plans import audit, facts, geo, models, prices, trends
+from geoprice.plans import audit, dashboard, facts, geo, history, models, prices, trends
 from geoprice.sources import html
 from geoprice.streaming import flows
 
@@ -49,6 +49,12 @@ CASES = {
     "median_rent_by_zip": trends.MEDIAN_RENT_BY_ZIP_SQL,
     "home_value_growth": trends.HOME_VALUE_GROWTH_SQL,
     "median_rent_by_city": trends.MEDIAN_RENT_BY_CITY_SQL,
+    "rent_by_bedrooms": dashboard.RENT_BY_BEDROOMS_SQL,
+    "publish_rent_dashboard": dashboard.RENT_DASHBOARD_SQL,
+    "export_prices": prices.BUILD_PRICES_SQL,
+    "fact_version_history": history.FACT_VERSION_HISTORY_SQL,
+    "regular_monthly_series": history.REGULAR_MONTHLY_SERIES_SQL,
+    "feed_revision_report": history.FEED_REVISION_REPORT_SQL,
     "load_observations": facts.LOAD_OBSERVATIONS_SQL,
     "invalid_observations": facts.INVALID_OBSERVATIONS_SQL,
     "observation_key_duplicates": facts.OBSERVATION_KEY_DUPLICATES_SQL,
