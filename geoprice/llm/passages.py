@@ -35,17 +35,18 @@ REACH = 32
 SIMILARITY = 0.8
 
 
-def seeds(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, word position and key of each text's seeds.
+def seeds(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, word position and key of each text's seeds, and which are repeated keys.
 
     The n-th occurrence of a seed in a text has a key of its own, so that periodic
-    texts are matched in order.
+    texts are matched in order.  A later occurrence also has the key of the first one,
+    so that it is matched with texts that have the seed less often.
     """
     words = Words([(t or "").lower() for t in texts])
     runs = shingles(words.word_hashes(), SEED_WORDS)
     inside = np.flatnonzero(words.text[: len(runs)] == words.text[SEED_WORDS - 1 :][: len(runs)]) if len(runs) else np.zeros(0, np.int64)
     if not len(inside):
-        return inside, inside, np.zeros(0, np.uint64)
+        return inside, inside, np.zeros(0, np.uint64), np.zeros(0, bool)
     # Gaps between the texts keep each choice within one text.
     place = inside + words.text[inside] * SPAN
     spaced, back = np.full(place[-1] + SPAN, np.iinfo(np.uint64).max), np.full(place[-1] + SPAN, -1)
@@ -61,7 +62,11 @@ def seeds(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.flatnonzero(new)
     time = np.empty(len(order), np.uint64)
     time[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
-    return text, chosen - words.first[text], mix(key + time * np.uint64(0x9E3779B97F4A7C15))
+    later = np.flatnonzero(time)
+    chosen, again = np.append(chosen, chosen[later]), np.arange(len(chosen) + len(later)) >= len(chosen)
+    text = words.text[chosen]
+    key = np.append(mix(key + time * np.uint64(0x9E3779B97F4A7C15)), mix(key[later]))
+    return text, chosen - words.first[text], key, again
 
 
 def chains(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
@@ -181,9 +186,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
         for batch in batches:
             for ids, texts in zip(in_parts(batch.column(0)), in_parts(batch.column(1))):
                 for part in text_slices(texts):
-                    owner, position, value = seeds(texts[part])
+                    owner, position, value, again = seeds(texts[part])
                     id_ = np.array(ids[part], np.int64)[owner]
-                    yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(id_), pa.array(position.astype(np.int32))], names=["seed", "id", "at"])
+                    yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(id_), pa.array(position.astype(np.int32)), pa.array(again)], names=["seed", "id", "at", "again"])
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.list_(pa.int32())
@@ -219,11 +224,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["id", "first_id", "start", "stop", "same"])
 
-    sowing = source.mapInArrow(sown, "seed long, id long, at int")
-    shared = sowing.groupBy("seed").agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.count("*").alias("documents"))
-    shared = shared.where("documents > 1").drop("documents").checkpoint()
+    sowing = source.mapInArrow(sown, "seed long, id long, at int, again boolean")
+    first_at = F.min_by("at", F.when(~F.col("again"), F.col("id")))
+    shared = sowing.groupBy("seed").agg(F.min("id").alias("first_id"), first_at.alias("first_at"), F.max("id").alias("last_id"))
+    shared = shared.where("last_id > first_id").drop("last_id").checkpoint()
     matches = sowing.join(shared, "seed").where("id > first_id").select("id", "first_id", "at", "first_at")
-    chain = matches.repartition("id").sortWithinPartitions("id", "first_id", "at").mapInArrow(chained, "id long, first_id long, here array<int>, there array<int>")
+    chain = matches.repartition("id").sortWithinPartitions("id", "first_id", "at", "first_at").mapInArrow(chained, "id long, first_id long, here array<int>, there array<int>")
     chain = chain.checkpoint()
 
     # The words of either side around the chain; the table of words is shuffled once for both.

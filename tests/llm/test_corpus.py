@@ -138,6 +138,21 @@ def test_passages_are_found_and_cut(spark):
     assert all(abs(r.start_word - 40) <= 4 and abs(r.end_word - 100) <= 4 for r in found)
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    rng = random.Random(8)
+    some = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage = some(60)
+    twice = some(40) + passage + some(50) + passage + some(40)
+    quoted = some(40) + passage[:36] + some(50) + passage + some(40)
+    rows = [(i, " ".join(words)) for i, words in enumerate([some(40) + passage + some(40), twice, quoted])]
+    found = defaultdict(set)
+    for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id].update(range(r.start_word, r.end_word))
+    assert set(found) == {1, 2}
+    assert found[1] >= {*range(40, 100), *range(150, 210)} and len(found[1]) <= 130
+    assert found[2] >= set(range(126, 186)) and len(found[2]) <= 110
+
+
 def test_main_text_of_a_page():
     model = html.fit(["Some longer text of a paragraph, with words.", "Short one.", "Title"], steps=250)
     page = (
