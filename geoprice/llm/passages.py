@@ -5,7 +5,9 @@ shares with another are chained in order, at a cost for gaps, and each chain is
 word by word, which finds where the common passage starts and ends.
 
 A seed links each document to the first one that has it, not every pair of them, so a
-passage in very many documents costs no more than its occurrences.
+passage in very many documents costs no more than its occurrences.  Five words may stand
+in an earlier document by chance, which then takes the link.  Runs of sixteen words are
+therefore seeds too, with a first document of their own.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ SEED_WORDS = 5
 #: Of each eight consecutive runs of five words, the one with the smallest hash is a seed.
 #: An unbroken common passage of twelve words therefore has a common seed.
 SPAN = 8
+#: Words in a long seed, and of how many consecutive runs one is chosen: an unbroken common
+#: passage of forty words has a common long seed.
+LONG_WORDS, LONG_SPAN = 16, 25
 #: What a word of distance between two seeds takes off a chain's score; a seed adds its words.
 GAP_COST = 0.1
 #: Words beyond its outer seeds to which an alignment may extend, and the widest gap in a chain.
@@ -35,38 +40,49 @@ REACH = 32
 SIMILARITY = 0.8
 
 
+def chosen_runs(words: Words, hashes: np.ndarray, size: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the runs of ``size`` words that are the smallest of ``span`` in a row."""
+    runs = shingles(hashes, size)
+    inside = np.flatnonzero(words.text[: len(runs)] == words.text[size - 1 :][: len(runs)]) if len(runs) else np.zeros(0, np.int64)
+    if not len(inside):
+        return inside, np.zeros(0, np.uint64)
+    # Gaps between the texts keep each choice within one text.
+    place = inside + words.text[inside] * span
+    spaced, back = np.full(place[-1] + span, np.iinfo(np.uint64).max), np.full(place[-1] + span, -1)
+    spaced[place], back[place] = runs[inside], inside
+    windows = np.lib.stride_tricks.sliding_window_view(spaced, span)
+    # Full windows, and the only one of a text that has fewer runs.
+    real = back >= 0
+    whole = np.flatnonzero(real[: len(windows)] & (real[span - 1 :] | ~np.append(False, real[: len(windows) - 1])))
+    chosen = np.unique(back[whole + windows[whole].argmin(1)])
+    return chosen, runs[chosen]
+
+
 def seeds(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text index, word position and key of each text's seeds, and which are repeated keys.
 
     The n-th occurrence of a seed in a text has a key of its own, so that periodic
     texts are matched in order.  A later occurrence also has the key of the first one,
-    so that it is matched with texts that have the seed less often.
+    so that it is matched with texts that have the seed less often.  Keys of long seeds
+    are odd, those of others even.
     """
     words = Words([(t or "").lower() for t in texts])
-    runs = shingles(words.word_hashes(), SEED_WORDS)
-    inside = np.flatnonzero(words.text[: len(runs)] == words.text[SEED_WORDS - 1 :][: len(runs)]) if len(runs) else np.zeros(0, np.int64)
-    if not len(inside):
-        return inside, inside, np.zeros(0, np.uint64), np.zeros(0, bool)
-    # Gaps between the texts keep each choice within one text.
-    place = inside + words.text[inside] * SPAN
-    spaced, back = np.full(place[-1] + SPAN, np.iinfo(np.uint64).max), np.full(place[-1] + SPAN, -1)
-    spaced[place], back[place] = runs[inside], inside
-    windows = np.lib.stride_tricks.sliding_window_view(spaced, SPAN)
-    # Full windows, and the only one of a text that has fewer runs.
-    real = back >= 0
-    whole = np.flatnonzero(real[: len(windows)] & (real[SPAN - 1 :] | ~np.append(False, real[: len(windows) - 1])))
-    chosen = np.unique(back[whole + windows[whole].argmin(1)])
-    text, key = words.text[chosen], runs[chosen]
-    order = np.lexsort((key, text))
-    new = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (text[order][1:] != text[order][:-1])])
+    hashes = words.word_hashes()
+    found = [chosen_runs(words, hashes, *kind) for kind in ((SEED_WORDS, SPAN), (LONG_WORDS, LONG_SPAN))]
+    chosen, key = (np.concatenate(x) for x in zip(*found))
+    long = np.arange(len(chosen)) >= len(found[0][0])
+    text = words.text[chosen]
+    order = np.lexsort((chosen, key, long, text))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (key, long, text)], axis=0)
     first = np.flatnonzero(new)
     time = np.empty(len(order), np.uint64)
     time[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
     later = np.flatnonzero(time)
-    chosen, again = np.append(chosen, chosen[later]), np.arange(len(chosen) + len(later)) >= len(chosen)
-    text = words.text[chosen]
-    key = np.append(mix(key + time * np.uint64(0x9E3779B97F4A7C15)), mix(key[later]))
-    return text, chosen - words.first[text], key, again
+    every = np.append(np.arange(len(chosen)), later)
+    time = np.append(time, np.zeros(len(later), np.uint64))
+    key = mix(key[every] + time * np.uint64(0x9E3779B97F4A7C15)) & ~np.uint64(1) | long[every].astype(np.uint64)
+    return text[every], chosen[every] - words.first[text[every]], key, np.arange(len(every)) >= len(chosen)
 
 
 def chains(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
@@ -197,6 +213,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
             found = []
             for run in runs:
                 a, b = here[run], there[run]
+                new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
+                a, b = a[new], b[new]
                 found += [(ids[run.start], firsts[run.start], a[c], b[c]) for c in chains(a, b) if len(c) > 1]
             if found:
                 columns = list(zip(*found))
@@ -228,8 +246,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
     first_at = F.min_by("at", F.when(~F.col("again"), F.col("id")))
     shared = sowing.groupBy("seed").agg(F.min("id").alias("first_id"), first_at.alias("first_at"), F.max("id").alias("last_id"))
     shared = shared.where("last_id > first_id").drop("last_id").checkpoint()
-    matches = sowing.join(shared, "seed").where("id > first_id").select("id", "first_id", "at", "first_at")
-    chain = matches.repartition("id").sortWithinPartitions("id", "first_id", "at", "first_at").mapInArrow(chained, "id long, first_id long, here array<int>, there array<int>")
+    matches = sowing.join(shared, "seed").where("id > first_id").select("id", "first_id", "at", "first_at", (F.col("seed") % 2 != 0).alias("long"))
+    # A long match counts as two short ones, at its start and at its end.
+    ends = F.when(F.col("long"), F.array(F.lit(0), F.lit(LONG_WORDS - SEED_WORDS))).otherwise(F.array(F.lit(0)))
+    matches = matches.repartition("id").withColumn("end", F.explode(ends))
+    matches = matches.select("id", "first_id", (F.col("at") + F.col("end")).alias("at"), (F.col("first_at") + F.col("end")).alias("first_at"))
+    chain = matches.sortWithinPartitions("id", "first_id", "at", "first_at").mapInArrow(chained, "id long, first_id long, here array<int>, there array<int>")
     chain = chain.checkpoint()
 
     # The words of either side around the chain; the table of words is shuffled once for both.

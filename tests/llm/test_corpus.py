@@ -153,6 +153,18 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert found[2] >= set(range(126, 186)) and len(found[2]) <= 110
 
 
+def test_passages_of_common_phrases_are_found(spark):
+    rng = random.Random(9)
+    some = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage = some(60)
+    # Each run of five words of the passage is also an earlier text.
+    rows = [(i, " ".join(passage[i : i + 5])) for i in range(56)]
+    rows += [(i, " ".join(some(40) + passage + some(40))) for i in (100, 101)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_ids) for r in found] == [(101, [100])]
+    assert abs(found[0].start_word - 40) <= 1 and abs(found[0].end_word - 100) <= 1
+
+
 def test_main_text_of_a_page():
     model = html.fit(["Some longer text of a paragraph, with words.", "Short one.", "Title"], steps=250)
     page = (
