@@ -79,6 +79,15 @@ def lexicon_votes(texts: list[str | None], lexicon: tuple[str, ...] = INSULTS) -
     return out
 
 
+def document_features(texts: list[str | None]) -> list[np.ndarray]:
+    """What training needs of each text: its features, and its lexicon votes numbered from ``BUCKETS``."""
+    text, feature = stem_features(texts)
+    voted, word = np.nonzero(lexicon_votes(texts))
+    text, feature = np.append(text, voted), np.append(feature, word + BUCKETS).astype(np.int32)
+    order = np.argsort(text, kind="stable")
+    return np.split(feature[order], np.searchsorted(text[order], np.arange(1, len(texts))))
+
+
 def label_model(votes: np.ndarray, prior: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Posterior probability of the positive class for each row of ``votes``.
 
@@ -122,22 +131,21 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out + self.bias, -30, 30)))
 
 
-def fit(texts: list[str], labels: np.ndarray, voters: int = 300, seed: int = 7) -> ToxicityModel:
+def fit(found: list[np.ndarray], labels: np.ndarray, voters: int = 300, seed: int = 7) -> ToxicityModel:
     """Choose voters, label the documents by the label model, and fit the classifier.
 
+    ``found`` has the ``document_features`` of each document.
     Labels pick the voters and are the label model's prior.  Without documents of
     both classes the score is the share of toxic ones, or one half without any.
     """
-    if not len(texts) or labels.min() == labels.max():
+    if not len(found) or labels.min() == labels.max():
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-    rows, columns, lexicon, begin = [], [], [], 0
-    for part in text_slices(texts):
-        text, feature = stem_features(texts[part])
-        rows.append(text + part.start)
-        columns.append(feature)
-        lexicon.append(lexicon_votes(texts[part]))
-    row, feature = np.concatenate(rows), np.concatenate(columns)
+    row, feature = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found]), np.concatenate(found)
+    vote = feature >= BUCKETS
+    named = np.zeros((len(found), len(INSULTS)), bool)
+    named[row[vote], feature[vote] - BUCKETS] = True
+    row, feature = row[~vote], feature[~vote]
     toxic, n_toxic, n_clean = labels[row] > 0, labels.sum(), (labels == 0).sum()
     ill = np.bincount(feature[toxic], minlength=BUCKETS)
     well = np.bincount(feature[~toxic], minlength=BUCKETS)
@@ -148,10 +156,9 @@ def fit(texts: list[str], labels: np.ndarray, voters: int = 300, seed: int = 7)
     best = best[np.argsort(-sureness[best], kind="stable")][:voters]
     column = np.full(BUCKETS, -1)
     column[best] = np.arange(len(best))
-    mined = np.zeros((len(texts), len(best)), bool)
+    mined = np.zeros((len(found), len(best)), bool)
     used = column[feature] >= 0
     mined[row[used], column[feature[used]]] = True
-    named = np.concatenate(lexicon)
     votes = np.concatenate([mined, named, (named.sum(1) >= 2)[:, None], (mined.sum(1) >= 3)[:, None]], axis=1)
     votes = votes[:, votes.any(0) & ~votes.all(0)]
     prior = np.clip(labels, 0.05, 0.95)
@@ -167,9 +174,9 @@ def fit(texts: list[str], labels: np.ndarray, voters: int = 300, seed: int = 7)
     weights, bias = np.zeros(len(known)), float(np.log((target.sum() + 0.5) / (len(target) - target.sum() + 0.5)))
     squares, own = np.full(len(known), 1e-6), 1e-6
     for _ in range(200):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[feature], minlength=len(texts)) + bias, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[feature], minlength=len(found)) + bias, -30, 30)))
         error = p - target
-        grad = np.bincount(feature, error[row], minlength=len(known)) / len(texts) + 2e-4 * weights
+        grad = np.bincount(feature, error[row], minlength=len(known)) / len(found) + 2e-4 * weights
         squares += grad * grad
         own += error.mean() ** 2
         weights -= 0.1 * grad / np.sqrt(squares)
@@ -177,14 +184,20 @@ def fit(texts: list[str], labels: np.ndarray, voters: int = 300, seed: int = 7)
     return ToxicityModel(known, weights, bias)
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 4000, chars: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 4000) -> ToxicityModel:
     """Fit on a sample of at most ``rows`` labelled documents of ``docs``.
 
-    Training reads at most ``chars`` characters of each, to bound the driver's
-    memory; scoring always reads whole texts.
+    Features are those of whole texts, as in scoring.  They are computed where the
+    texts are, and only they are collected.
     """
-    sample = labelled_sample(docs, labels, label, rows).select(F.left("text", F.lit(chars)).alias("text"), "label").toPandas()
-    return fit(sample["text"].tolist(), sample["label"].to_numpy(float))
+
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        found = (f for texts in in_parts(texts) for part in text_slices(texts) for f in document_features(texts[part]))
+        return pa.array([f.tobytes() for f in found], pa.binary())
+
+    sample = labelled_sample(docs, labels, label, rows).select(features("text").alias("found"), "label").toPandas()
+    return fit([np.frombuffer(f, np.int32) for f in sample["found"]], sample["label"].to_numpy(float))
 
 
 def score(model: ToxicityModel, text: str | Column) -> Column:

@@ -187,6 +187,14 @@ def test_held_out_accuracy(spark, module, label, folds, held, least):
     assert np.mean([(r.score >= 0.5) == (r[0] == 1) for r in tested]) >= least
 
 
+def test_toxicity_is_learned_from_whole_texts(spark):
+    ends = ["zorgal vuxami plonk", "meadow river stone"]
+    rows = [(i, "quiet harbour morning " * 1500 + ends[i % 2], 1 - i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    bad, good = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).scores([r[1] for r in rows[:2]])
+    assert bad > 0.8 and good < 0.2
+
+
 @pytest.mark.parametrize("module", [quality, toxicity])
 def test_scores_of_odd_texts_and_without_labels(module):
     scores = module.fit([], np.zeros(0)).scores(ODD_TEXTS)
