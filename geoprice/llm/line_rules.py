@@ -48,14 +48,15 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def normalised(line: Column) -> Column:
-    """A line without regard to case, numbers, punctuation at its ends and spacing."""
-    return F.trim(F.regexp_replace(F.lower(line), "[\\s\\d\\p{Punct}]+", " "))
+    """A line without regard to case, numbers, punctuation and spacing; one without letters as it is."""
+    words = F.trim(F.regexp_replace(F.lower(line), "[\\s\\d\\p{Punct}]+", " "))
+    return F.when(line.rlike("[^\\s\\d\\p{Punct}]"), words).otherwise(F.trim(line))
 
 
 def apply_line_rules(
     docs: DataFrame, host: str = "source", text: str = "text", max_documents: int = 20, max_line_words: int = 20, least_left: float = 0.3,
 ) -> DataFrame:
-    """Measures of every document and whether it is ``kept``.
+    """Every document's ``text`` without boilerplate lines, its measures and whether it is ``kept``.
 
     A line of at most ``max_line_words`` words that more than ``max_documents``
     documents of its host have is boilerplate.  Longer shared lines are copied prose,
@@ -63,28 +64,41 @@ def apply_line_rules(
     fails the base rules with under 20 words or with over 30 % of them in repeated
     runs of eight.  It is also rejected if less than ``least_left`` of its words is
     outside boilerplate.  Documents without a host count as one host; repeated rows
-    are counted and returned as they are.  The text is read once: its measures and
-    line hashes are checkpointed, and all else works on those.
+    are counted and returned as they are.  Measures and line hashes are checkpointed
+    without the text, which is joined again at the end.
     """
+    hashed = lambda line: F.xxhash64(normalised(line))
+    docs = docs.select("doc_id", F.col(text).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
+    docs = docs.withColumn("version", F.xxhash64("host", "text"))
     short = F.filter(
         F.transform("_lines", lambda line: F.struct(
-            F.xxhash64(normalised(line)).alias("line"), F.size(F.filter(F.split(line, SPACE), lambda w: w != "")).alias("words"),
+            hashed(line).alias("line"), F.size(F.filter(F.split(line, SPACE), lambda w: w != "")).alias("words"),
         )),
         lambda x: x.words <= max_line_words,
     )
-    measured = with_text_measures(docs.select("doc_id", F.col(text).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
+    measured = with_text_measures(docs)
     measured = measured.withColumn("lines", short).drop("text", "_lines").withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     lines = measured.select("row", "host", F.inline("lines")).groupBy("row", "host", "line").agg(F.sum("words").alias("words"))
     frequent = measured.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
     frequent = frequent.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents).checkpoint()
-    boilerplate = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
+    boilerplate = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
+        F.sum("words").alias("boilerplate_words"), F.array_sort(F.collect_list("line")).alias("cut"),
+    )
 
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
-    return (
+    measures = (
         measured.drop("lines", "host").join(boilerplate, "row", "left").drop("row")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words")))
+        .distinct()  # equal rows have equal measures
+        .withColumnsRenamed({"doc_id": "_id", "version": "_version"})
+    )
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("cut", hashed(line)) | ~line.rlike("[^\\x20\\x09-\\x0D]"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    return (
+        docs.join(measures, same).withColumn("text", F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
+        .drop("host", "version", "_id", "_version", "cut")
     )

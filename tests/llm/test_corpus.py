@@ -84,6 +84,14 @@ def test_repeated_words_and_shared_lines(spark, odd_docs):
     assert all(kept[i] for i in range(30)) and not kept[99]
 
 
+def test_shared_lines_are_cut_from_the_text(spark):
+    own = lambda i: " ".join(f"w{chr(97 + j)}{chr(97 + i)}" for j in range(25))
+    rows = [(i, f"Accept all cookies\n\n{own(i)}\nACCEPT all cookies!", "h") for i in range(25)] + [(30, "Accept all cookies\nx", "other"), (31, None, "h")]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string")
+    found = sorted((r.doc_id, r.text) for r in line_rules.apply_line_rules(docs).collect())
+    assert found == sorted([(i, f"\n{own(i)}") for i in [0, *range(25)]] + [(30, rows[25][1]), (31, None)])
+
+
 def test_components(spark):
     links = spark.createDataFrame([(1, 2), (3, 2), (3, 4), (4, 5), (9, 8), (7, 7), (9, 8)], "a long, b long")
     found = {r.id: r.component for r in components.connected_components(links).collect()}
