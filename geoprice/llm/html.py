@@ -88,7 +88,7 @@ def blocks(page: str | None) -> list[Block]:
 def path_vector(path: str) -> np.ndarray:
     """Hashed names of the path's elements and classes; the last element counts apart."""
     out = np.zeros(PATH_SIZE, np.float32)
-    elements = path.split(" ")[-12:]
+    elements = path.split(" ")
     for element in elements:
         tag, *names = element.split(".")
         for name in ("<" + tag, *(n.rstrip("s") for n in names)):

@@ -173,6 +173,11 @@ def test_passages_of_common_phrases_are_found(spark):
     assert abs(found[0].start_word - 40) <= 1 and abs(found[0].end_word - 100) <= 1
 
 
+def test_outer_elements_of_deep_pages_count():
+    inner = " div" * 15 + " p"
+    assert (html.path_vector("html body footer" + inner) != html.path_vector("html body article" + inner)).any()
+
+
 def test_main_text_of_a_page():
     model = html.fit(["Some longer text of a paragraph, with words.", "Short one.", "Title"], steps=250)
     page = (
