@@ -1,6 +1,6 @@
 """Quality rules on whole documents, and the frequency of lines across documents.
 
-Menus, notices and other boilerplate show as short lines that many documents of one
+Menus, notices and other boilerplate show as lines that many different documents of one
 host share.  Such lines are found by counting, for each host and normalised line, the
 documents that have it.  A document of which too little is left without them is
 rejected.  Everything is built from DataFrame functions.
@@ -54,33 +54,30 @@ def normalised(line: Column) -> Column:
 
 
 def apply_line_rules(
-    docs: DataFrame, host: str = "source", text: str = "text", max_documents: int = 20, max_line_words: int = 20, least_left: float = 0.3,
+    docs: DataFrame, host: str = "source", text: str = "text", max_documents: int = 20, least_left: float = 0.3,
 ) -> DataFrame:
     """Every document's ``text`` without boilerplate lines, its measures and whether it is ``kept``.
 
-    A line of at most ``max_line_words`` words that more than ``max_documents``
-    documents of its host have is boilerplate.  Longer shared lines are copied prose,
-    of which de-duplication keeps one copy; this rule would lose all.  A document
+    A line that more than ``max_documents`` different documents of its host have is
+    boilerplate.  Documents with the same lines count as one, because what only they
+    share is copied prose, of which de-duplication keeps one copy.  A document
     fails the base rules with under 20 words or with over 30 % of them in repeated
     runs of eight.  It is also rejected if less than ``least_left`` of its words is
     outside boilerplate.  Documents without a host count as one host; repeated rows
-    are counted and returned as they are.  Measures and line hashes are checkpointed
+    are returned as they are.  Measures and line hashes are checkpointed
     without the text, which is joined again at the end.
     """
     hashed = lambda line: F.xxhash64(normalised(line))
     docs = docs.select("doc_id", F.col(text).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     docs = docs.withColumn("version", F.xxhash64("host", "text"))
-    short = F.filter(
-        F.transform("_lines", lambda line: F.struct(
-            hashed(line).alias("line"), F.size(F.filter(F.split(line, SPACE), lambda w: w != "")).alias("words"),
-        )),
-        lambda x: x.words <= max_line_words,
-    )
+    counted = F.transform("_lines", lambda line: F.struct(
+        hashed(line).alias("line"), F.size(F.filter(F.split(line, SPACE), lambda w: w != "")).alias("words"),
+    ))
     measured = with_text_measures(docs)
-    measured = measured.withColumn("lines", short).drop("text", "_lines").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    measured = measured.withColumn("lines", counted).drop("text", "_lines").withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     lines = measured.select("row", "host", F.inline("lines")).groupBy("row", "host", "line").agg(F.sum("words").alias("words"))
-    frequent = measured.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    frequent = measured.select("host", F.xxhash64("lines.line").alias("content"), F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
     frequent = frequent.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents).checkpoint()
     boilerplate = lines.join(frequent, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("boilerplate_words"), F.array_sort(F.collect_list("line")).alias("cut"),

@@ -92,6 +92,14 @@ def test_shared_lines_are_cut_from_the_text(spark):
     assert found == sorted([(i, f"\n{own(i)}") for i in [0, *range(25)]] + [(30, rows[25][1]), (31, None)])
 
 
+def test_long_notices_are_boilerplate_and_copied_prose_is_not(spark):
+    some = lambda n, mark: " ".join(f"{mark}{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(n))
+    rows = [(i, f"{some(40, 'notice')}\n{some(8, chr(97 + i))}", "h") for i in range(25)]
+    rows += [(100 + i, f"{some(40, 'prose')}\n{some(30, 'more')}", "h") for i in range(25)]
+    found = line_rules.apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id >= 100, r.boilerplate_words, r.kept) for r in found} == {(False, 40, False), (True, 0, True)}
+
+
 def test_components(spark):
     links = spark.createDataFrame([(1, 2), (3, 2), (3, 4), (4, 5), (9, 8), (7, 7), (9, 8)], "a long, b long")
     found = {r.id: r.component for r in components.connected_components(links).collect()}
