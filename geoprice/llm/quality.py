@@ -76,6 +76,12 @@ def passage_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return out, owner
 
 
+def document_passages(texts: list[str | None]) -> list[np.ndarray]:
+    """The ``passage_features`` of each text."""
+    x, owner = passage_features(texts)
+    return np.split(x, np.searchsorted(owner, np.arange(1, len(texts))))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -126,14 +132,12 @@ class AttentionModel:
         return out
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 60, batch: int = 64, seed: int = 7) -> AttentionModel:
-    """Fit by Adam on the given documents; without any, every score is one half."""
+def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 60, batch: int = 64, seed: int = 7) -> AttentionModel:
+    """Fit by Adam on the given documents' passages; without any, every score is one half."""
     rng = np.random.default_rng(seed)
     model = AttentionModel.new(rng)
-    if not len(texts):
+    if not len(bags):
         return model
-    parts = [passage_features(texts[part]) for part in text_slices(texts)]
-    bags = [x[a:b] for x, owner in parts for a, b in zip(*(lambda s: (s, np.append(s[1:], len(owner))))(np.flatnonzero(np.diff(owner, prepend=-1))))]
     fields = list(vars(model))
     moments = [(np.zeros_like(vars(model)[f]), np.zeros_like(vars(model)[f])) for f in fields]
     steps = max(epochs * -(-len(bags) // batch), 600)
@@ -154,15 +158,20 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 60, batch: int = 64,
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 3000, passages: int = 200_000) -> AttentionModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 3000) -> AttentionModel:
     """Fit on a sample of at most ``rows`` labelled documents of ``docs``.
 
-    A training text is cut at ``passages * PASSAGE_WORDS / rows`` words on average
-    only to bound the driver's memory; scoring always reads whole texts.
+    All passages of a text count, as in scoring.  Their features are computed where
+    the texts are, and only they are collected.
     """
-    longest = 40 * PASSAGE_WORDS * passages // max(rows, 1)
-    sample = labelled_sample(docs, labels, label, rows).select(F.left("text", F.lit(longest)).alias("text"), "label").toPandas()
-    return fit(sample["text"].tolist(), sample["label"].to_numpy(float))
+
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        found = (x for texts in in_parts(texts) for part in text_slices(texts) for x in document_passages(texts[part]))
+        return pa.array([x.tobytes() for x in found], pa.binary())
+
+    sample = labelled_sample(docs, labels, label, rows).select(features("text").alias("passages"), "label").toPandas()
+    return fit([np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in sample["passages"]], sample["label"].to_numpy(float))
 
 
 def score(model: AttentionModel, text: str | Column) -> Column:

@@ -208,6 +208,14 @@ def test_held_out_accuracy(spark, module, label, folds, held, least):
     assert np.mean([(r.score >= 0.5) == (r[0] == 1) for r in tested]) >= least
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    ends = ["$$$ 123 ### " * 40, "meadow river stone " * 40]
+    rows = [(i, "quiet harbour morning " * 160 + ends[i % 2], i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    bad, good = quality.train(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), rows=400_000).scores([r[1] for r in rows[:2]])
+    assert bad < 0.2 and good > 0.8
+
+
 def test_toxicity_is_learned_from_whole_texts(spark):
     ends = ["zorgal vuxami plonk", "meadow river stone"]
     rows = [(i, "quiet harbour morning " * 1500 + ends[i % 2], 1 - i % 2) for i in range(60)]
