@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: each applies one operator to a whole table.
 
-``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``embeddings``,
-``pages`` and ``conversations``.  Vocabulary files are read from ``tokenizers``, by
+``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark``,
+``embeddings``, ``pages`` and ``conversations``.  Vocabulary files are read from ``tokenizers``, by
 default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, html, line_rules, packing, passages, quality, simhash, toxicity, vectors
+from geoprice.operators.joins import broadcast_if_small
+
+from . import bpe, codes, decontamination, html, line_rules, packing, passages, quality, simhash, toxicity, vectors
 from .samples import fold
 
 
@@ -84,3 +86,23 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of four-word shingles and its group within four bits."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), words=4, bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every document that stand in a benchmark passage, and whose passages they are."""
+    found = decontamination.find_benchmark(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+    items = F.col("found.items")
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every usable vector, its error, and that of all vectors with its label."""
+    vectors = table(spark, data_dir, "embeddings")
+    books = codes.learn(vectors)
+    coded = vectors.select("vec_id", "label", books.encode("embedding").alias("coded")).where("coded is not null")
+    coded = coded.select("vec_id", "label", F.lower(F.hex("coded.code")).alias("code"), F.col("coded.error").alias("error")).checkpoint()
+    labels = broadcast_if_small(coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))

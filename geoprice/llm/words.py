@@ -43,11 +43,14 @@ class Words:
 
     ``starts`` and ``stops`` are byte positions in ``data``, ``text`` is the index
     of each word's text, ``first`` the index of each text's first word (with the
-    number of words at its end) and ``offsets`` each text's first byte.
+    number of words at its end) and ``offsets`` each text's first byte.  ``table``
+    replaces bytes first, as ``bytes.translate`` does.
     """
 
-    def __init__(self, texts: Sequence[str | None]):
+    def __init__(self, texts: Sequence[str | None], table: bytes | None = None):
         parts = [(t or "").encode("utf-8", "replace") for t in texts]
+        if table:
+            parts = [part.translate(table) for part in parts]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
         self.offsets = np.concatenate([[0], np.cumsum(sizes)])
         self.data = np.frombuffer(b" ".join([*parts, b""]), np.uint8)
