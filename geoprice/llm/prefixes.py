@@ -156,17 +156,17 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     weighed = whole.join(own, "conv_id", "left").withColumns({"shared": F.col("size") - F.coalesce("own", F.lit(0)), "leaf": F.coalesce("leaf", F.lit(0))})
     nodes = _nodes(
         weighed.select("conv_id", "shared", "leaf", "blocks"),
-        "min(struct(conv_id, shared)) AS first, count(*) AS n_convs, sum(leaf) AS n_leaves, sum(shared) AS shared",
+        "min(conv_id) AS conv_id, min_by(shared, conv_id) AS first_shared, count(*) AS n_convs, sum(leaf) AS n_leaves, sum(shared) AS shared",
     ).checkpoint()
 
     members = whole.select(F.col("end").alias("node"), "conv_id").repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
     ends = members.mapInArrow(_joined_ids, "node binary, first long, ids string").repartition("node").sortWithinPartitions("node", "first")
     ends = ends.mapInArrow(_digests, "node binary, ends_sha256 string")
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    above = nodes.select(F.col("node").alias("parent"), F.col("first.conv_id").alias("parent_conv_id"))
+    above = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     # All but the first conversation spare what they share with a smaller one, from this node on.
-    saved = F.col("shared") - F.col("first.shared") - (F.col("n_convs") - 1) * F.col("above")
+    saved = F.col("shared") - F.col("first_shared") - (F.col("n_convs") - 1) * F.col("above")
     return nodes.join(children, "node", "left").join(ends, "node", "left").join(above, "parent", "left").select(
-        F.col("first.conv_id").alias("conv_id"), "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0).cast("long")).alias("n_children"),
+        "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0).cast("long")).alias("n_children"),
         "n_leaves", saved.alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
     )
