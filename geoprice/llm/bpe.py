@@ -11,6 +11,7 @@ Spark's own functions can count, hash and store them.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import re
 from collections.abc import Sequence
@@ -18,11 +19,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from .words import in_parts
+from .words import in_parts, text_slices
 
 #: How texts are split before merging; the pattern that the rank files were made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _RUN = re.compile(r"\s \s")
 
 #: Words in the table before a new one is begun, which takes over what is used again.
-_TABLE_WORDS = 130_000
+_TABLE_WORDS = 260_000
 
 
 def byte_characters() -> list[str]:
@@ -59,6 +61,12 @@ def _from_ranks(blob: bytes) -> Tokenizer:
     return tokenizer
 
 
+def _gather(data: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Pieces of ``data``, which has pieces of the given ``sizes`` in a row, in the order of ``places``."""
+    starts, long = (np.cumsum(sizes) - sizes)[places], sizes[places]
+    return data[np.repeat(starts - (np.cumsum(long) - long), long) + np.arange(long.sum())]
+
+
 class Bpe:
     """A vocabulary file's tokenizer with its table of words, and the bytes of each id."""
 
@@ -68,10 +76,11 @@ class Bpe:
         self.tokenizer.encode_special_tokens = True
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
+        tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.tokens[i] = bytes(byte_of[c] for c in token)
-        self.sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
+            tokens[i] = bytes(byte_of[c] for c in token)
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -80,42 +89,50 @@ class Bpe:
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _word_ids(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word.
+        """The ids of each word with the space before it.
 
-        Words that begin with one space do not merge with what stands before them.  They
-        are encoded as one text, which is faster, and its ids are cut where each word ends.
+        Words after a space do not merge with what stands before it.  They are encoded as
+        one text, which is faster, and its ids are cut at the spaces.
         """
-        spaced = [w for w in words if len(w) > 1 and w[0] == " " and not w[1].isspace()]
-        ids = self._ids(["".join(spaced)])[0]
-        ends = np.cumsum(np.fromiter((len(w.encode()) for w in spaced), np.int64, len(spaced)))
+        plain = [w for w in words if w and not w[0].isspace()]
+        text = " " + " ".join(plain)
+        ids = self._ids([text])[0]
+        ends = np.append(np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)[1:], len(text.encode()))
         cuts = (4 * np.searchsorted(np.cumsum(self.sizes[np.frombuffer(ids, "<u4")]), ends) + 4).tolist()
-        found = {w: ids[a:b] for w, a, b in zip(spaced, [0, *cuts], cuts)}
+        found = {w: ids[a:b] for w, a, b in zip(plain, [0, *cuts], cuts)}
         others = [w for w in words if w not in found]
-        found.update(zip(others, self._ids(others)))
+        found.update(zip(others, self._ids([" " + w for w in others])))
         return found
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each whole text; a null text counts as empty."""
+        return [ids for part in text_slices(texts, 2_000_000) for ids in self._encode([t or "" for t in texts[part]])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > _TABLE_WORDS:
             self.words, self.older = {}, self.words
         words, older = self.words, self.older
-        split: list[list[str]] = []
-        for text in texts:
-            text = text or ""
-            if _RUN.search(text):
-                split.append([text])
-            else:
-                # A space stays with the word after it.
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + word for word in rest]])
-        missing = set().union(*split).difference(words)
-        words.update({word: older[word] for word in missing if word in older})
-        words.update(self._word_ids(list(missing.difference(words))))
-        return [b"".join(map(words.__getitem__, parts)) for parts in split]
+        # The first word of a text has no space before it.
+        whole = [_RUN.search(text) is not None for text in texts]
+        first = self._ids([text if run else text.split(" ", 1)[0] for text, run in zip(texts, whole)])
+        split = pc.split_pattern(pa.array(["" if run else text for text, run in zip(texts, whole)], pa.string()), " ")
+        coded = split.flatten().dictionary_encode()
+        known = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        missing = [w for w in known if w not in words]
+        words.update({w: older[w] for w in missing if w in older})
+        words.update(self._word_ids([w for w in missing if w not in words]))
+
+        table = [*map(words.__getitem__, known), *first]
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        edges, place = split.offsets.to_numpy(), coded.indices.to_numpy().copy()
+        place[edges[:-1]] = np.arange(len(known), len(table))
+        ids = _gather(np.frombuffer(b"".join(table), "<u4"), sizes, place).tobytes()
+        ends = 4 * np.append(0, np.cumsum(sizes[place]))[edges]
+        return [ids[a:b] for a, b in itertools.pairwise(ends.tolist())]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for, whether or not they end between two characters."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return _gather(self.bytes, self.sizes, np.frombuffer(ids, "<u4")).tobytes()
 
     def character_starts(self, ids: bytes) -> np.ndarray:
         """For each id, the index of the character in which its first byte lies."""
