@@ -15,12 +15,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from geoprice.operators.joins import broadcast_if_small
+
 from .blocks import groups
 from .words import Words, in_parts, mix, shingles, text_slices
 
@@ -32,10 +33,11 @@ SPAN = 8
 #: Words in a long seed, and of how many consecutive runs one is chosen: an unbroken common
 #: passage of forty words has a common long seed.
 LONG_WORDS, LONG_SPAN = 16, 25
-#: What a word of distance between two seeds takes off a chain's score; a seed adds its words.
-GAP_COST = 0.1
 #: Words beyond its outer seeds to which an alignment may extend, and the widest gap in a chain.
 REACH = 32
+#: What a word of distance between two seeds takes off a chain's score; a seed adds its words.
+#: The widest gap in both documents costs less than a seed, so seeds in reach always chain.
+GAP_COST = 0.075
 #: Least share of a passage's words that must be the same.
 SIMILARITY = 0.8
 
@@ -215,10 +217,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
                 a, b = here[run], there[run]
                 new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
                 a, b = a[new], b[new]
-                found += [(ids[run.start], firsts[run.start], a[c], b[c]) for c in chains(a, b) if len(c) > 1]
+                if long := [c for c in chains(a, b) if len(c) > 1]:
+                    places = np.concatenate(long)
+                    found.append((ids[run.start], firsts[run.start], a[places], b[places], [len(c) for c in long]))
             if found:
                 columns = list(zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2], kinds), pa.array(columns[3], kinds)], names=["id", "first_id", "here", "there"])
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), *[pa.array(c, kinds) for c in columns[2:]]], names=["id", "first_id", "here", "there", "sizes"])
 
     def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,33 +235,38 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            columns = [batch.column(c) for c in ("here", "there")]
-            flat = [(c.flatten().to_numpy(), c.offsets.to_numpy() - c.offsets[0].as_py()) for c in columns]
-            low, first_low = batch.column("low").to_numpy(), batch.column("first_low").to_numpy()
-            for i, (id_, first, a, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("id", "first_id", "words", "first_words")))):
-                here, there = (values[offsets[i] : offsets[i + 1]] for values, offsets in flat)
-                same = align(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), here - low[i], there - first_low[i])
-                out += [(id_, first, start + low[i], stop + low[i], int(same[start:stop].sum())) for start, stop in similar_runs(same, least_part)]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["id", "first_id", "start", "stop", "same"])
+            for start in range(0, batch.num_rows, 256):
+                out = []
+                for row in batch.slice(start, 256).to_pylist():
+                    a, b = (np.frombuffer(row[c], "<u2") for c in ("words", "first_words"))
+                    ends = np.cumsum(row["sizes"])[:-1]
+                    for here, there in zip(*(np.split(np.array(row[c]) - row[low], ends) for c, low in (("here", "low"), ("there", "first_low")))):
+                        low, first_low = max(0, here[0] - REACH), max(0, there[0] - REACH)
+                        beyond = SEED_WORDS + REACH
+                        same = align(a[low : here[-1] + beyond], b[first_low : there[-1] + beyond], here - low, there - first_low)
+                        low += row["low"]
+                        out += [(row["id"], row["first_id"], i + low, j + low, int(same[i:j].sum())) for i, j in similar_runs(same, least_part)]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["id", "first_id", "start", "stop", "same"])
 
     sowing = source.mapInArrow(sown, "seed long, id long, at int, again boolean")
-    first_at = F.min_by("at", F.when(~F.col("again"), F.col("id")))
-    shared = sowing.groupBy("seed").agg(F.min("id").alias("first_id"), first_at.alias("first_at"), F.max("id").alias("last_id"))
-    shared = shared.where("last_id > first_id").drop("last_id").checkpoint()
+    # Leaving out later occurrences loses no document: each has the seed once before.
+    shared = sowing.where("not again").groupBy("seed").agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.count("*").alias("texts"))
+    shared = shared.where("texts > 1").drop("texts").checkpoint()
     matches = sowing.join(shared, "seed").where("id > first_id").select("id", "first_id", "at", "first_at", (F.col("seed") % 2 != 0).alias("long"))
     # A long match counts as two short ones, at its start and at its end.
     ends = F.when(F.col("long"), F.array(F.lit(0), F.lit(LONG_WORDS - SEED_WORDS))).otherwise(F.array(F.lit(0)))
     matches = matches.repartition("id").withColumn("end", F.explode(ends))
     matches = matches.select("id", "first_id", (F.col("at") + F.col("end")).alias("at"), (F.col("first_at") + F.col("end")).alias("first_at"))
-    chain = matches.sortWithinPartitions("id", "first_id", "at", "first_at").mapInArrow(chained, "id long, first_id long, here array<int>, there array<int>")
+    chain = matches.sortWithinPartitions("id", "first_id", "at", "first_at").mapInArrow(chained, "id long, first_id long, here array<int>, there array<int>, sizes array<int>")
     chain = chain.checkpoint()
 
-    # The words of either side around the chain; the table of words is shuffled once for both.
-    words = source.mapInArrow(worded, "id long, words binary")
-    cut = lambda name, low, places: F.substring(name, 2 * F.col(low) + 1, 2 * (F.element_at(places, -1) + SEED_WORDS + REACH - F.col(low)))
-    start = lambda places: F.greatest(F.lit(0), F.element_at(places, 1) - REACH)
+    # The words of either side around the chains; the table of words is shuffled once for both,
+    # without documents that have no chain if their number allows it.
+    chained_ids = broadcast_if_small(chain.select(F.explode(F.array("id", "first_id")).alias("id")).distinct())
+    words = source.mapInArrow(worded, "id long, words binary").join(chained_ids, "id", "left_semi")
+    cut = lambda name, low, places: F.substring(name, 2 * F.col(low) + 1, 2 * (F.array_max(places) + SEED_WORDS + REACH - F.col(low)))
+    start = lambda places: F.greatest(F.lit(0), F.array_min(places) - REACH)
     pairs = chain.withColumns({"low": start("here"), "first_low": start("there")})
     pairs = pairs.join(words, "id").withColumn("words", cut("words", "low", "here"))
     other = words.select(F.col("id").alias("first_id"), F.col("words").alias("first_words"))
@@ -280,23 +289,27 @@ def repeated_passages(docs: DataFrame, least_words: int = 40, least_part: int =
 def without_passages(text: str | Column, passages: str | Column) -> Column:
     """``text`` less the words in ``passages``, an array of ``start_word`` and ``end_word``.
 
-    White space around what stays is kept as it is; null passages change nothing.
+    White space around what stays is kept as it is; null passages change nothing, and
+    what of a passage lies beyond the text's end is ignored.
     """
 
-    @F.pandas_udf("string")
-    def rest(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        out = []
-        for text, cut in zip(texts, cuts):
-            if text and cut is not None and len(cut):
-                words = Words([text])
-                data = words.data.tobytes()[:-1]
-                edges = [*words.starts.tolist(), len(data)]
-                kept, at = [], 0
-                for start, end in sorted((c["start_word"], c["end_word"]) for c in cut):
-                    kept.append(data[at : edges[start]])
-                    at = edges[end]
-                text = b"".join([*kept, data[at:]]).decode()
-            out.append(text)
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        out, at = [], 0
+        for part in in_parts(texts):
+            out += [_cut(text, cut) if text and cut else text for text, cut in zip(part, cuts.slice(at, len(part)).to_pylist())]
+            at += len(part)
+        return pa.array(out, pa.string())
 
     return rest(text, passages)
+
+
+def _cut(text: str, passages: list[dict]) -> str:
+    words = Words([text])
+    data = words.data.tobytes()[:-1]
+    edges = [*words.starts.tolist(), len(data)]
+    kept, at = [], 0
+    for start, end in sorted((p["start_word"], p["end_word"]) for p in passages):
+        kept.append(data[at : edges[min(start, len(words))]])
+        at = max(at, edges[min(end, len(words))])
+    return b"".join([*kept, data[at:]]).decode()
