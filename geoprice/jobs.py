@@ -5,14 +5,15 @@
 ``metro_pages``, ``metro_backup``, ``value_pages``).  Each job reads what it
 needs with the declared schemas and returns a DataFrame.  Jobs that produce a
 table (geo, prices, clean facts, exports, streams) write it under the session's
-shared checkpoint folder, each run in a folder of its own, and return the table
-read back from storage, so a rerun leaves earlier results readable.
+shared checkpoint folder and return it read back from storage.  A rerun replaces the
+table for later readers (``current_table``) and leaves earlier results readable.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,14 @@ from geoprice.plans import geo as G
 from geoprice.plans import history as H
 from geoprice.plans import models as M
 from geoprice.plans import prices as P
+from geoprice.plans import selection
 from geoprice.plans import trends as T
 from geoprice.session import dataset_tag, work_folder
 from geoprice.sources.files import read_csv, snapshot, write_csv
 from geoprice.sources.html import metro_names
 from geoprice.sources.schemas import OBSERVATIONS, PRICES, VALUE_PAGES
-from geoprice.sources.tables import Tables, table_path
+from geoprice.sources.tables import Tables, table_files
+from geoprice.sources.versions import current, publish
 from geoprice.streaming import flows as S
 
 
@@ -43,13 +46,18 @@ def _out(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_folder(spark, dataset_tag(data_dir), name)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    path = os.path.join(path, uuid.uuid4().hex)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    return publish(df, path, partition_by)
+
+
+def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The newest version of a table that a job has written from ``data_dir``, in any session.
+
+    Names: ``geo``, ``prices``, ``rent_dashboard``, ``checked_facts``, ``merged_facts``,
+    ``fact_versions``, ``monthly_series``, ``feed_updates``, ``checked_feed``,
+    ``checked_text``, ``monthly_rent_median`` and ``metro_names``.
+    """
+    return current(spark, _out(spark, data_dir, name))
 
 
 def geo_table(spark: SparkSession, data_dir: str, one_metro: bool = False) -> DataFrame:
@@ -406,14 +414,14 @@ def any_null_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 _COPY_NUMBERS = ("fact_copy", "place_copy")
 
 
-def _numbered_prices(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
-    """One category's price rows, with numbers that tell equal rows apart for repeatable draws.
+def _numbered_prices(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """Price rows of one category or all, with numbers that tell equal rows apart for repeatable draws.
 
     Facts and places are numbered before they are joined, so only the category's
     narrow fact rows are shuffled.
     """
     t = Tables(spark, data_dir)
-    codes = P.in_category(t.indicators, category).select("indicator_id")
+    codes = (P.in_category(t.indicators, category) if category else t.indicators).select("indicator_id")
     facts = t.observations.join(F.broadcast(codes), "indicator_id", "left_semi")
     geo = geo_table(spark, data_dir)
     geo = geo.select(*[c for c in geo.columns if c in P.PRICE_COLUMNS])
@@ -441,6 +449,11 @@ def sample_home_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_rows(rows, fraction=0.01, seed=17).drop(*_COPY_NUMBERS)
 
 
+def sample_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1% Bernoulli sample of the price rows of every category, repeatable whatever the partitioning."""
+    return sample_rows(_numbered_prices(spark, data_dir), fraction=0.01, seed=17).drop(*_COPY_NUMBERS)
+
+
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.index_categories(rental_training_rows(spark, data_dir))
 
@@ -492,6 +505,17 @@ def cross_validate_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cross_validate(rows, folds=3)
 
 
+def select_rent_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place and population features in the order in which they help to predict rent.
+
+    Errors are those of the logarithm of the rent, so an error of 0.1 is about 10 %.  What
+    kind of home an indicator stands for is known to every model from the start.
+    """
+    rows = rental_training_rows(spark, data_dir).where("value > 0").withColumn("log_value", F.log("value"))
+    places = ["zip_code", "state", "county", "city", "population", "density"]
+    return selection.select_features(rows, "log_value", places, given=["indicator_id"])
+
+
 # -- files -------------------------------------------------------------------
 
 def load_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,41 +556,35 @@ def extract_metro_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streams -----------------------------------------------------------------
 
-def _landed(data_dir: str, name: str) -> str:
-    """Pattern of a raw table's files for a file stream: one file, a folder of parts, or later files beside it."""
-    return table_path(data_dir, f"{name}*")
-
-
 def stream_value_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the landed feed pages as a stream to the clean facts; return the upserted table.
 
-    Progress is kept in a checkpoint, so a rerun applies only pages landed
-    since; each run folds the new update batches into a new version of the
-    fact state, touching only the keys they update.
+    Progress is kept in a checkpoint, so a rerun reads only pages landed since.  Only
+    months with new pages or corrected facts are written again.
     """
     t = Tables(spark, data_dir)
     root = _out(spark, data_dir, "feed_stream")
-    pages = S.file_stream(spark, _landed(data_dir, "value_pages"), VALUE_PAGES)
+    pages = S.file_stream(spark, table_files(data_dir, "value_pages"), VALUE_PAGES)
     updates = os.path.join(root, "updates")
     S.upsert_feed(pages, t.indicators, t.regions, updates, os.path.join(root, "checkpoint"))
     clean = Fa.clean_facts(Fa.check_facts(t.observations, t.indicators, t.regions))
-    return S.fact_table(S.advance_state(spark, clean, updates, os.path.join(root, "state")))
+    return S.advance_state(spark, clean, updates, os.path.join(root, "state"))
 
 
 def stream_monthly_rent_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the monthly median rent per metro over facts arriving as a stream."""
+    """Maintain the table of monthly median rents per metro over facts arriving as a stream."""
     t = Tables(spark, data_dir)
     root = _out(spark, data_dir, "monthly_median_stream")
-    facts = S.file_stream(spark, _landed(data_dir, "observations"), OBSERVATIONS)
+    facts = S.file_stream(spark, table_files(data_dir, "observations"), OBSERVATIONS)
     S.monthly_median_rent(facts, geo_table(spark, data_dir), t.indicators, root,
                           os.path.join(root, "checkpoint"))
-    return S.monthly_median_table(spark, root)
+    return _write(S.monthly_median_table(spark, root), _out(spark, data_dir, "monthly_rent_median"))
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, elements and withdrawn values per hour of fetch time, as pages land."""
     root = _out(spark, data_dir, "feed_volume_stream")
-    pages = S.file_stream(spark, _landed(data_dir, "value_pages"), VALUE_PAGES)
+    pages = S.file_stream(spark, table_files(data_dir, "value_pages"), VALUE_PAGES)
     S.feed_volume(pages, os.path.join(root, "table"), os.path.join(root, "checkpoint"))
     return S.feed_volume_table(spark, os.path.join(root, "table"))
 

@@ -4,8 +4,8 @@ Dimensions that grow with the data (regions and the geo table derived from
 them) cannot be broadcast blindly.  Catalyst's static estimate for them is
 useless: without table statistics a join's size is estimated as the product of
 its inputs, so a small geo table looks huge and the facts get shuffled.
-``broadcast_if_small`` counts the side first, stopping at ``max_rows + 1``,
-which is a job over the dimension only, never the facts.  It returns the side
+``broadcast_if_small`` counts the side first, which is a job over the dimension
+only, never the facts.  It returns the side
 with a broadcast hint when it fits, and unchanged otherwise, so the planner
 falls back to a sort-merge join (with adaptive skew splitting).
 """
@@ -22,5 +22,4 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

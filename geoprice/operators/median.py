@@ -14,9 +14,14 @@ in one place:
    A window over this small band gives each value's rank range, and the
    values at ranks ``(n + 1) div 2`` and ``n div 2 + 1`` give the median.
 
+The band grows with the group.  Where it may hold more than ``BAND_ROWS`` values,
+``narrowed`` first cuts it down: it counts the rows in a fixed number of ranges of
+the band and keeps those with the middle ranks, as often as needed.  No task
+therefore has more rows of a group than that, whatever the group's size.
+
 Both middle ranks are checked against the exact counts.  Any group where the
-sketch missed (not expected) is recomputed exactly with ``median`` over its own
-rows, so the result is always exact.  The per-group tables are small; they are
+sketch missed (not expected) is narrowed from its whole range of values, so the
+result is always exact.  The per-group tables are small; they are
 checkpointed and broadcast after a size check, so the rows themselves are
 never shuffled by group key.  Medians of an even count are the mean of
 the two middle values.
@@ -32,6 +37,10 @@ from pyspark.sql import functions as F
 from geoprice.operators.joins import broadcast_if_small
 
 DEFAULT_ACCURACY = 10000
+#: Rows that a group's band may have before its values are ranked in one window.
+BAND_ROWS = 100_000
+#: Ranges into which a band is cut each time it is narrowed.
+RANGES = 1000
 
 
 def _middle_ranks(n: Column) -> tuple[Column, Column]:
@@ -63,6 +72,37 @@ def band_histogram(v: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def narrowed(v: DataFrame, stats: DataFrame, keys: Sequence[str], band_rows: int = BAND_ROWS) -> DataFrame:
+    """``stats`` with bounds around the middle ranks that hold few rows, or few distinct values.
+
+    Each middle rank has bounds of its own at first.  Every pass counts the rows below
+    them, above them, and in each of ``RANGES`` ranges between, with the smallest and
+    largest value of each; those of the range with the rank are the new bounds.  The old
+    bounds lie in different ranges, so each pass shrinks them, until ``band_rows`` rows or
+    one value are left.  Bounds that miss their rank are moved outwards first.
+    """
+    group, done = [*keys, "_n"], None
+    ranks = F.array_distinct(F.array(*_middle_ranks(F.col("_n"))))
+    left = stats.select(*group, "_lo", "_hi", F.explode(ranks).alias("_rank"))
+    while True:
+        place = F.floor(F.try_divide(F.col("_v") - F.col("_lo"), F.col("_hi") - F.col("_lo")) * RANGES)
+        part = (
+            F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), RANGES + 1)
+            .when(F.col("_v") == F.col("_hi"), RANGES).otherwise(place)
+        )
+        parts = v.join(broadcast_if_small(left), list(keys)).groupBy(*group, "_rank", part.alias("_part")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+        )
+        before = Window.partitionBy(*group, "_rank").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+        found = parts.where(_covers(F.col("_rank"))).select(*group, "_rank", "_lo", "_hi", "_c").checkpoint(eager=True)
+        small = (F.col("_c") <= band_rows) | (F.col("_lo") == F.col("_hi"))
+        done = found.where(small) if done is None else done.unionByName(found.where(small))
+        left = found.where(~small).drop("_c")
+        if left.isEmpty():
+            return done.groupBy(*group).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+
+
 def exact_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -70,6 +110,7 @@ def exact_median(
     out: str = "median_value",
     count_out: str = "n_obs",
     accuracy: int = DEFAULT_ACCURACY,
+    band_rows: int = BAND_ROWS,
 ) -> DataFrame:
     """(keys..., out, count_out): exact median and count of non-null ``value`` per group.
 
@@ -100,6 +141,15 @@ def exact_median(
         .checkpoint(eager=True)
     )
 
+    # The sketch's bounds are four steps of its accuracy apart, give or take one on either side.
+    large = F.col("_n") * 6 * eps > band_rows
+    if not stats.where(large).isEmpty():
+        stats = stats.where(~large).unionByName(narrowed(v, stats.where(large), keys, band_rows))
+    return _band_median(v, stats, keys, out, count_out, band_rows)
+
+
+def _band_median(v: DataFrame, stats: DataFrame, keys: list[str], out: str, count_out: str, band_rows: int) -> DataFrame:
+    """The medians of groups whose bounds in ``stats`` are a narrow band around the middle."""
     hist = band_histogram(v, stats, keys)
 
     group = Window.partitionBy(*keys)
@@ -126,15 +176,10 @@ def exact_median(
         F.col("_n").alias(count_out),
     )
 
-    missed = stats.select(*keys).join(exact.select(*keys), keys, "left_anti")
-    if missed.limit(1).count() == 0:
+    missed = stats.join(exact.select(*keys), keys, "left_anti")
+    if missed.isEmpty():
         return exact
-    recomputed = (
-        v.join(broadcast_if_small(missed), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.median("_v").alias(out), F.count("_v").alias(count_out))
-    )
-    return exact.unionByName(recomputed)
+    return exact.unionByName(_band_median(v, narrowed(v, missed, keys, band_rows), keys, out, count_out, band_rows))
 
 
 def approx_quantiles(

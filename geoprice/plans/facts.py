@@ -40,8 +40,7 @@ def check_facts(rows: DataFrame, indicators: DataFrame, regions: DataFrame) -> D
         indicators.select("indicator_id").distinct().withColumn("_ind_ok", F.lit(True))
     )
     known_reg = broadcast_if_small(
-        distinct_regions(regions).select("region_id").withColumn("_reg_ok", F.lit(True)),
-        max_rows=10_000_000,
+        distinct_regions(regions).select("region_id").withColumn("_reg_ok", F.lit(True))
     )
     flagged = rows.join(known_ind, "indicator_id", "left").join(known_reg, "region_id", "left")
     status = (
@@ -120,55 +119,6 @@ def merge_updates(facts: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-STATE_COLUMNS = [*FACT_KEY, "value", "updated_at", "fetch_id", "pos"]
-
-
-def initial_state(facts: DataFrame) -> DataFrame:
-    """The fact state before any feed element: one row per key, its largest non-null value.
-
-    State columns: the fact key, value, updated_at, and the winning element's
-    fetch_id and pos (all three null for snapshot values).
-    """
-    return facts.groupBy(*FACT_KEY).agg(F.max("value").alias("value")).select(
-        *FACT_KEY,
-        "value",
-        F.lit(None).cast("timestamp").alias("updated_at"),
-        F.lit(None).cast("bigint").alias("fetch_id"),
-        F.lit(None).cast("int").alias("pos"),
-    )
-
-
-def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """A new fact state with feed elements applied by the latest-wins rule.
-
-    Only keys the elements touch are regrouped: the rest of the state passes
-    through an anti join with the (small, size-checked) set of touched keys,
-    so the state itself is not shuffled.  A touched key keeps its stored feed
-    value when that value's (fetched_at, fetch_id, pos) is later than every
-    new element, which makes out-of-order and repeated pages harmless.
-    """
-    winners = updates.groupBy(*FACT_KEY).agg(
-        F.max(F.struct("fetched_at", "fetch_id", "pos", "value")).alias("_w")
-    )
-    touched = broadcast_if_small(winners.select(*FACT_KEY))
-    untouched = state.join(touched, FACT_KEY, "left_anti")
-    stored = (
-        state.join(touched, FACT_KEY, "left_semi")
-        .where(F.col("updated_at").isNotNull())
-        .select(*FACT_KEY, F.struct(
-            F.col("updated_at").alias("fetched_at"), "fetch_id", "pos", "value").alias("_w"))
-    )
-    best = stored.unionByName(winners).groupBy(*FACT_KEY).agg(F.max("_w").alias("_w"))
-    renewed = best.select(
-        *FACT_KEY,
-        F.col("_w.value").alias("value"),
-        F.col("_w.fetched_at").alias("updated_at"),
-        F.col("_w.fetch_id").alias("fetch_id"),
-        F.col("_w.pos").alias("pos"),
-    )
-    return untouched.select(*STATE_COLUMNS).unionByName(renewed)
-
-
 def facts_by_region_type(observations: DataFrame, regions: DataFrame) -> DataFrame:
     """Fact rows and distinct regions per region type; unknown regions under a null type."""
     types = broadcast_if_small(distinct_regions(regions).select("region_id", "region_type"))

@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,38 +213,37 @@ def scaling(rows: DataFrame) -> DataFrame:
 
 # -- cross-validation --------------------------------------------------------
 
-def cross_validate(train_rows: DataFrame, folds: int = 3, seed: int = SPLIT_SEED,
-                   parallelism: int = 4) -> DataFrame:
+def cross_validate(train_rows: DataFrame, folds: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
     """(model, setting, mean_rmse, best): k-fold cross-validation over a small grid per model.
 
-    Folds come from a hash of the row, so they do not depend on partitioning.
-    Each fold refits the feature stages on its own training part.
+    Folds come from a hash of the row, so they do not depend on partitioning.  Each fold
+    fits the feature stages once, on its own training part, and all settings share them.
     """
-    rows = train_rows.withColumn("fold", fold_column(folds, seed + 1, train_rows.columns))
-    results = []
-    lr = linear_model()
-    rf = forest_model()
-    grids = {
-        "linear_regression": (lr, ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).build()),
-        "random_forest": (rf, ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).build()),
-    }
+    rows = train_rows.withColumn("fold", fold_column(folds, seed + 1, train_rows.columns)).checkpoint()
+    lr, rf = linear_model(), forest_model()
+    grids = [
+        ("linear_regression", lr, ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).build()),
+        ("random_forest", rf, ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).build()),
+    ]
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-    for name, (est, grid) in grids.items():
-        cv = CrossValidator(
-            estimator=Pipeline(stages=feature_stages() + [est]),
-            estimatorParamMaps=grid,
-            evaluator=evaluator,
-            foldCol="fold",
-            parallelism=parallelism,
-            seed=seed,
-        )
-        fitted = cv.fit(rows)
-        best = min(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
+    errors: dict[tuple[str, int], list[float]] = {}
+    for fold in range(folds):
+        features = Pipeline(stages=feature_stages()).fit(rows.where(F.col("fold") != fold))
+        vectors = features.transform(rows).select("fold", LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, estimator, grid in grids:
+                for i, model in estimator.fitMultiple(vectors.where(F.col("fold") != fold), grid):
+                    held_out = model.transform(vectors.where(F.col("fold") == fold))
+                    errors.setdefault((name, i), []).append(evaluator.evaluate(held_out))
+        finally:
+            vectors.unpersist()
+    results = []
+    for name, _, grid in grids:
+        means = [sum(errors[name, i]) / folds for i in range(len(grid))]
         for i, params in enumerate(grid):
             setting = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
-            results.append((name, setting, float(fitted.avgMetrics[i]), i == best))
-    spark = train_rows.sparkSession
-    return spark.createDataFrame(results, "model string, setting string, mean_rmse double, best boolean")
+            results.append((name, setting, means[i], means[i] == min(means)))
+    return train_rows.sparkSession.createDataFrame(results, "model string, setting string, mean_rmse double, best boolean")
 
 
 # ---------------------------------------------------------------------------

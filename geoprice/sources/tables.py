@@ -14,9 +14,17 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """Pattern of all files of table ``name``: also those that landed later beside the first.
+
+    Batch jobs and streams both read what it matches.
+    """
+    return table_path(data_dir, f"{name}*")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema; no type inference."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(RAW_TABLES[name]).parquet(table_files(data_dir, name))
 
 
 class Tables:

@@ -8,13 +8,13 @@ landed and stops; calling it again later continues from the checkpoint.
 
 * ``upsert_feed``: validates each page's elements against the dimensions,
   quarantines unknown keys, and appends the good elements as a batch of
-  updates.  The fact table is the clean base facts merged with all updates by
-  the latest-wins rule (merge on read), which depends neither on batch
-  boundaries nor on arrival order.  ``compact_facts`` folds it into a new base.
-* ``monthly_median_rent``: a streaming count per (metro, month, value), with no
-  watermark, so late rows still count in their own month.  Each batch
-  recomputes the exact median of the months it touched from that histogram,
-  which is stored partitioned by month so only those months are read.
+  updates.  ``advance_state`` keeps the clean facts merged with all updates by
+  the latest-wins rule, which depends neither on batch boundaries nor on arrival
+  order.  The table is stored by month, and only months with new updates or
+  corrected facts are written again.
+* ``monthly_median_rent``: each batch appends how often it has each (metro, month,
+  value).  These counts add up, in any order, so late rows count in their own month
+  and no state is kept between batches.  Now and then old counts are merged.
 * ``feed_volume``: pages, elements and withdrawn values per UTC hour of fetch
   time, with no watermark, so late pages count in their own hour.
 """
@@ -31,31 +31,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import median_from_counts
-from geoprice.plans.facts import (
-    FACT_COLUMNS,
-    STATE_COLUMNS,
-    VALID,
-    apply_updates,
-    check_facts,
-    feed_elements,
-    initial_state,
-    merge_updates,
-)
+from geoprice.plans.facts import FACT_COLUMNS, VALID, check_facts, feed_elements, merge_updates
 from geoprice.plans.prices import PRICES_WITH, RENTALS
-from geoprice.streaming.sinks import (
-    batch_folder,
-    latest_by_key,
-    prepare_batches,
-    read_batches,
-    write_batch,
-)
+from geoprice.sources.versions import current, publish
+from geoprice.streaming.sinks import latest_by_key, prepare_batches, read_batches, write_batch
 
 UPDATE_DDL = (
     "fetch_id bigint, pos int, page_no int, fetched_at timestamp, indicator_id string, "
     "region_id bigint, date date, value double, status string"
 )
-HISTOGRAM_DDL = "metro string, month date, value double, n bigint"
-MEDIAN_DDL = "metro string, month date, median_value double, n_obs bigint"
+FACTS_DDL = "indicator_id string, region_id bigint, date date, value double, updated_at timestamp"
+COUNTS_DDL = "metro string, month date, value double, n bigint"
 VOLUME_DDL = "window_start timestamp, n_pages bigint, n_rows bigint, n_null_values bigint"
 
 
@@ -114,71 +100,37 @@ def quarantined_updates(spark: SparkSession, updates_path: str) -> DataFrame:
     return read_batches(spark, updates_path, UPDATE_DDL).where(F.col("status") != VALID)
 
 
-def current_facts(spark: SparkSession, base_facts: DataFrame, updates_path: str) -> DataFrame:
-    """The upserted fact table: base facts merged with every applied update."""
-    return merge_updates(base_facts, applied_updates(spark, updates_path))
-
-
-def compact_facts(spark: SparkSession, base_facts: DataFrame, updates_path: str, out_path: str) -> DataFrame:
-    """Write the current fact table as a new base and return it read back."""
-    current_facts(spark, base_facts, updates_path).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
-MANIFEST_DDL = "version string, through_batch int, path string, written_at timestamp"
-
-
-def _latest_version(spark: SparkSession, manifest_path: str):
-    """The newest recorded state version (a small table of one row per version), or None."""
-    prepare_batches(spark, manifest_path, MANIFEST_DDL)
-    rows = (
-        read_batches(spark, manifest_path, MANIFEST_DDL)
-        .orderBy(F.col("through_batch").desc(), F.col("written_at").desc())
-        .limit(1)
-        .collect()
-    )
-    return rows[0] if rows else None
-
-
-def advance_state(
-    spark: SparkSession,
-    base_facts: DataFrame,
-    updates_path: str,
-    state_root: str,
-) -> DataFrame:
-    """Fold update batches newer than the latest state version into a new version.
+def advance_state(spark: SparkSession, base_facts: DataFrame, updates_path: str, state_root: str) -> DataFrame:
+    """The fact table after all updates so far: ``base_facts`` merged with them by month.
 
-    Versions are written to new folders and recorded in a manifest (one small
-    file per version); nothing is overwritten.  The first version starts from
-    ``base_facts``.  Returns the newest state (fact columns plus the winning
-    element's fetch_id and pos).
+    A manifest names, for each month, the folder of its rows and what they were made
+    from: a digest of the month's base facts and its newest update batch.  Months for
+    which either has changed are written to a new folder; the files of all others stay as
+    they are.  The manifest changes in one step, so a reader sees all months before or
+    after a run, and a run that fails changes nothing.
     """
+    month = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none"))
+    updates = applied_updates(spark, updates_path)
+    digest = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64(*FACT_COLUMNS).cast("decimal(38,0)")))
+    facts = base_facts.groupBy(month.alias("month")).agg(digest.alias("facts"))
+    batches = updates.groupBy(month.alias("month")).agg(F.max("batch_id").cast("string").alias("batch"))
+    # At most as many rows as the calendar has months.
+    sources = {r.month: (r.facts, r.batch) for r in facts.join(batches, "month", "full").collect()}
     manifest = os.path.join(state_root, "manifest")
-    latest = _latest_version(spark, manifest)
-    if latest is None:
-        state, through = initial_state(base_facts), -1
-    else:
-        state, through = spark.read.parquet(latest["path"]).select(*STATE_COLUMNS), latest["through_batch"]
-    new = applied_updates(spark, updates_path).where(F.col("batch_id") > through)
-    newest = new.agg(F.max("batch_id")).first()[0]
-    if newest is None and latest is not None:
-        return state
-    version = uuid.uuid4().hex
-    path = os.path.join(state_root, "versions", version)
-    advanced = apply_updates(state, new) if newest is not None else state
-    advanced.write.parquet(path)
-    through = int(newest) if newest is not None else through
-    record = spark.createDataFrame(
-        [(version, through, path)], "version string, through_batch int, path string"
-    ).withColumn("written_at", F.current_timestamp())
-    # Record folders are numbered from 0 (through + 1), apart from the empty seed.
-    write_batch(record, manifest, through + 1)
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
-
-
-def fact_table(state: DataFrame) -> DataFrame:
-    """The fact columns of a state: indicator_id, region_id, date, value, updated_at."""
-    return state.select(*FACT_COLUMNS, "updated_at")
+    try:
+        stored = {r.month: r for r in current(spark, manifest).collect()}
+    except LookupError:
+        stored = {}
+    changed = [m for m, made_from in sources.items() if m not in stored or made_from != (stored[m].facts, stored[m].batch)]
+    folder = {m: r.folder for m, r in stored.items() if m in sources}
+    if changed or len(folder) < len(stored):
+        version = os.path.join(state_root, "months", uuid.uuid4().hex)
+        merged = merge_updates(base_facts.where(month.isin(changed)), updates.where(month.isin(changed)))
+        merged.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(version)
+        folder |= {m: os.path.join(version, f"month={m}") for m in changed}
+        rows = [(m, *sources[m], folder[m]) for m in sources]
+        publish(spark.createDataFrame(rows, "month string, facts string, batch string, folder string").coalesce(1), manifest)
+    return spark.read.schema(FACTS_DDL).parquet(*folder.values()) if folder else spark.createDataFrame([], FACTS_DDL)
 
 
 # -- running median rent per metro and month ---------------------------------
@@ -202,45 +154,50 @@ def monthly_median_rent(
     indicators: DataFrame,
     out_path: str,
     checkpoint: str,
+    merge_after: int = 50,
 ) -> StreamingQuery:
-    """Maintain exact monthly median rent per metro as facts arrive.
+    """Count the rents per metro, month and value as facts arrive.
 
-    State: a count per (metro, month, value).  Each batch writes the counts it
-    changed and the medians of the months it touched.
+    Each batch writes its own counts.  Once ``merge_after`` batches have come since the
+    last merge, their counts are added to it, so that readers need not sum ever more files.
     """
     spark = facts_stream.sparkSession
-    hist_path = os.path.join(out_path, "histogram")
-    med_path = os.path.join(out_path, "medians")
-    prepare_batches(spark, hist_path, HISTOGRAM_DDL, partition_by=["month"])
-    prepare_batches(spark, med_path, MEDIAN_DDL)
-    counts = rental_values(facts_stream, geo, indicators).groupBy("metro", "month", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts_path = os.path.join(out_path, "counts")
+    prepare_batches(spark, counts_path, COUNTS_DDL)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, hist_path, batch_id, partition_by=["month"])
-        written = spark.read.schema(HISTOGRAM_DDL).parquet(batch_folder(hist_path, batch_id))
-        touched = written.select("metro", "month").distinct()
-        # The months a batch touches are few (bounded by the calendar), so they
-        # are listed to prune every stored batch to those month partitions.
-        months = [r["month"] for r in written.select("month").distinct().collect()]
-        stored = read_batches(spark, hist_path, HISTOGRAM_DDL).where(F.col("month").isin(months))
-        hist = latest_by_key(
-            stored.join(touched, ["metro", "month"], "left_semi"),
-            ["metro", "month", "value"],
-            ["n"],
-        )
-        medians = median_from_counts(hist, ["metro", "month"], "value", "n")
-        write_batch(medians.select("metro", "month", "median_value", "n_obs"), med_path, batch_id)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(apply)
-    return run_available(writer, checkpoint)
+        write_batch(batch.groupBy("metro", "month", "value").agg(F.count("*").alias("n")), counts_path, batch_id)
+
+    query = run_available(rental_values(facts_stream, geo, indicators).writeStream.foreachBatch(apply), checkpoint)
+    newest = read_batches(spark, counts_path, COUNTS_DDL).agg(F.max("batch_id")).first()[0]
+    if newest is not None and newest - _merged_through(spark, out_path) >= merge_after:
+        publish(_summed_counts(spark, out_path).withColumn("through", F.lit(newest)), os.path.join(out_path, "merged"))
+    return query
+
+
+def _merged_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    try:
+        return current(spark, os.path.join(out_path, "merged"))
+    except LookupError:
+        return spark.createDataFrame([], f"{COUNTS_DDL}, through int")
+
+
+def _merged_through(spark: SparkSession, out_path: str) -> int:
+    """The last batch whose counts are merged, or -1."""
+    through = _merged_counts(spark, out_path).agg(F.max("through")).first()[0]
+    return -1 if through is None else through
+
+
+def _summed_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    newer = read_batches(spark, os.path.join(out_path, "counts"), COUNTS_DDL).where(F.col("batch_id") > _merged_through(spark, out_path))
+    counts = _merged_counts(spark, out_path).drop("through").unionByName(newer.drop("batch_id"))
+    return counts.groupBy("metro", "month", "value").agg(F.sum("n").alias("n"))
 
 
 def monthly_median_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """The current (metro, month, median_value, n_obs) table of ``monthly_median_rent``."""
-    med = read_batches(spark, os.path.join(out_path, "medians"), MEDIAN_DDL)
-    return latest_by_key(med, ["metro", "month"], ["median_value", "n_obs"])
+    """(metro, month, median_value, n_obs) from all counts of ``monthly_median_rent`` so far."""
+    medians = median_from_counts(_summed_counts(spark, out_path), ["metro", "month"], "value", "n")
+    return medians.select("metro", "month", "median_value", "n_obs")
 
 
 # -- feed volume -------------------------------------------------------------

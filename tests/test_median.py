@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from geoprice.operators.median import approx_quantiles, exact_median, median_from_counts
+from geoprice.operators.median import approx_quantiles, exact_median, median_from_counts, narrowed
 
 
 def _by_key(rows):
@@ -33,6 +33,26 @@ def test_hot_group_ties_and_even_counts(spark):
         assert got[(k,)] == (statistics.median(vals), len(vals)), k
 
 
+def test_bands_of_large_groups_are_narrowed(spark):
+    rnd = random.Random(8)
+    # Distinct values of very different sizes, close ones next to a far one, and two values only.
+    groups = {
+        "spread": [rnd.random() * 10 ** rnd.randint(-9, 9) for _ in range(20_000)],
+        "near": [rnd.random() / 10 ** 9 for _ in range(5000)] + [1.0] * 4999 + [float("inf")],
+        "two": [1.0] * 3000 + [2.0] * 3000,
+        "one": [4.0] * 7001,
+    }
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, _value double")
+    want = {(k,): (statistics.median(values), len(values)) for k, values in groups.items()}
+    assert _by_key(exact_median(df, ["k"], "_value", accuracy=50, band_rows=20).collect()) == want
+
+    v = df.select("k", F.col("_value").alias("_v"))
+    whole = v.groupBy("k").agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    for bounds in (whole, whole.withColumn("_hi", F.col("_lo"))):  # the second ones miss the middle
+        bands = v.join(narrowed(v, bounds, ["k"], band_rows=20), "k").where("_v between _lo and _hi")
+        assert bands.groupBy("k").agg(F.count_distinct("_v").alias("n")).agg(F.max("n")).first()[0] <= 40
+
+
 def test_matches_spark_median_on_several_keys(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 5), rnd.randint(0, 3), rnd.gauss(100, 30)) for _ in range(5000)]

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from conftest import multiset
 from geoprice import jobs
+from geoprice.operators.median import exact_median
 from geoprice.plans import facts as Fa
-from geoprice.sources.schemas import OBSERVATIONS, VALUE_PAGES
+from geoprice.sources.schemas import OBSERVATIONS, RAW_TABLES, VALUE_PAGES
 from geoprice.sources.tables import Tables
 from geoprice.streaming import flows as S
+from geoprice.streaming.sinks import batch_folder, latest_by_key, prepare_batches, read_batches, write_batch
 
 
 def _land(df, folder, name):
@@ -38,7 +40,7 @@ def test_feed_upserts_survive_restarts_and_any_order(spark, sf01, tmp_path):
     stream = S.file_stream(spark, landing, VALUE_PAGES, glob="*.parquet", max_files_per_trigger=1)
     S.upsert_feed(stream, t.indicators, t.regions, updates, ckpt)
     S.upsert_feed(stream, t.indicators, t.regions, updates, ckpt)  # nothing new: no change
-    got = S.current_facts(spark, base, updates)
+    got = S.advance_state(spark, base, updates, str(tmp_path / "state"))
     elements = Fa.check_facts(Fa.feed_elements(pages), t.indicators, t.regions)
     want = Fa.merge_updates(base, elements.where(F.col("status") == Fa.VALID))
     assert multiset(got.collect()) == multiset(want.collect())
@@ -60,8 +62,6 @@ def test_monthly_median_stream_equals_batch(spark, sf01, tmp_path):
     S.monthly_median_rent(S.file_stream(spark, landing, OBSERVATIONS, glob="*.parquet"), geo,
                           t.indicators, out, ckpt)
     got = S.monthly_median_table(spark, out)
-    from geoprice.operators.median import exact_median
-
     want = exact_median(S.rental_values(obs, geo, t.indicators), ["metro", "month"], "value")
     assert multiset(got.collect()) == multiset(want.select(*got.columns).collect())
 
@@ -109,8 +109,63 @@ def test_state_versions_fold_new_batches_only(spark, sf01, tmp_path):
     elements = Fa.check_facts(Fa.feed_elements(pages), t.indicators, t.regions)
     want = Fa.merge_updates(base, elements.where(F.col("status") == Fa.VALID))
     assert first.count() <= second.count()
-    assert multiset(S.fact_table(second).collect()) == multiset(want.collect())
-    assert multiset(S.fact_table(again).collect()) == multiset(want.collect())
+    assert multiset(second.collect()) == multiset(want.collect())
+    assert multiset(again.collect()) == multiset(want.collect())
+
+
+def _files(folder):
+    return {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_only_changed_months_are_written_again(spark, tmp_path):
+    facts = lambda *rows: spark.createDataFrame([("RAAA", 1, *r) for r in rows], "indicator_id string, region_id long, d string, value double").selectExpr(
+        "indicator_id", "region_id", "cast(d AS date) AS date", "value")
+    base = facts(("2022-01-31", 1.0), ("2022-02-28", 2.0), ("2022-03-31", 3.0))
+    updates, root = str(tmp_path / "updates"), str(tmp_path / "state")
+    prepare_batches(spark, updates, S.UPDATE_DDL)
+    values = lambda state: [r.value for r in state.orderBy("date").collect()]
+    assert values(S.advance_state(spark, base, updates, root)) == [1.0, 2.0, 3.0]
+    before = _files(root)
+    element = facts(("2022-02-28", 7.0)).selectExpr("1L AS fetch_id", "1 AS pos", "1 AS page_no", "timestamp'2023-01-02' AS fetched_at", "*", "'valid' AS status")
+    write_batch(element, updates, 0)
+    assert values(S.advance_state(spark, base, updates, root)) == [1.0, 7.0, 3.0]
+    added = _files(root) - before
+    assert before <= _files(root) and {m for f in added for m in f.split("/") if m.startswith("month=")} == {"month=2022-02"}
+    S.advance_state(spark, base, updates, root)
+    assert _files(root) == before | added
+    # A corrected snapshot counts at once, and leaves the feed's value.
+    assert values(S.advance_state(spark, facts(("2022-01-31", 5.0), ("2022-02-28", 2.5)), updates, root)) == [5.0, 7.0]
+
+
+def test_streams_equal_batch_jobs_after_a_second_file_and_a_correction(spark, sf001, tmp_path):
+    for name in RAW_TABLES:
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    data = str(tmp_path)
+    equal = lambda: multiset(jobs.stream_value_pages(spark, data).collect()) == multiset(jobs.merge_value_updates(spark, data).collect())
+    assert equal()
+    pages = Tables(spark, sf001).value_pages.withColumn("fetch_id", F.col("fetch_id") + 1_000_000).withColumn("fetched_at", F.expr("fetched_at + interval 90 days"))
+    _land(pages.where("fetch_id % 4 = 0"), data, "value_pages_later")
+    facts = Tables(spark, sf001).observations.withColumn("value", F.col("value") + 1).coalesce(1)
+    os.remove(tmp_path / "observations.parquet")
+    facts.write.parquet(str(tmp_path / "observations.parquet"))
+    assert equal()
+    assert jobs.stream_feed_volume(spark, data).agg(F.sum("n_pages")).first()[0] == Tables(spark, data).value_pages.count()
+
+
+def test_monthly_counts_add_up_over_batches_merges_and_replays(spark, sf001, tmp_path):
+    t, landing, out = Tables(spark, sf001), str(tmp_path / "facts"), str(tmp_path / "out")
+    os.makedirs(landing)
+    geo = jobs.geo_table(spark, sf001)
+    for part in range(4):
+        _land(t.observations.where(F.pmod("region_id", F.lit(4)) == part), landing, f"part{part}")
+        stream = S.file_stream(spark, landing, OBSERVATIONS, glob="*.parquet")
+        S.monthly_median_rent(stream, geo, t.indicators, out, str(tmp_path / "ckpt"), merge_after=2)
+    # The last batch is written again, as after a failure.
+    counts = spark.read.parquet(batch_folder(os.path.join(out, "counts"), 3)).collect()
+    write_batch(spark.createDataFrame(counts, S.COUNTS_DDL), os.path.join(out, "counts"), 3)
+    got = S.monthly_median_table(spark, out)
+    want = exact_median(S.rental_values(t.observations, geo, t.indicators), ["metro", "month"], "value")
+    assert multiset(got.collect()) == multiset(want.select(*got.columns).collect())
 
 
 def test_state_starts_from_the_facts_when_no_page_has_landed(spark, sf01, tmp_path):
@@ -121,13 +176,13 @@ def test_state_starts_from_the_facts_when_no_page_has_landed(spark, sf01, tmp_pa
     updates, ckpt, state_root = str(tmp_path / "updates"), str(tmp_path / "ckpt"), str(tmp_path / "state")
     S.upsert_feed(S.file_stream(spark, landing, VALUE_PAGES, glob="*.parquet"), t.indicators, t.regions,
                   updates, ckpt)
-    empty = S.fact_table(S.advance_state(spark, base, updates, state_root))
+    empty = S.advance_state(spark, base, updates, state_root)
     want = Fa.merge_updates(base, S.applied_updates(spark, updates))
     assert multiset(empty.collect()) == multiset(want.collect())
     _land(t.value_pages, landing, "all")
     S.upsert_feed(S.file_stream(spark, landing, VALUE_PAGES, glob="*.parquet"), t.indicators, t.regions,
                   updates, ckpt)
-    full = S.fact_table(S.advance_state(spark, base, updates, state_root))
+    full = S.advance_state(spark, base, updates, state_root)
     elements = Fa.check_facts(Fa.feed_elements(t.value_pages), t.indicators, t.regions)
     assert multiset(full.collect()) == multiset(
         Fa.merge_updates(base, elements.where(F.col("status") == Fa.VALID)).collect()
@@ -135,8 +190,6 @@ def test_state_starts_from_the_facts_when_no_page_has_landed(spark, sf01, tmp_pa
 
 
 def test_replayed_batch_replaces_its_own_rows(spark, tmp_path):
-    from geoprice.streaming.sinks import latest_by_key, prepare_batches, read_batches, write_batch
-
     path = str(tmp_path / "sink")
     ddl = "k string, v long"
     prepare_batches(spark, path, ddl)
