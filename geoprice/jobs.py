@@ -29,6 +29,7 @@ from geoprice.plans import dashboard as D
 from geoprice.plans import facts as Fa
 from geoprice.plans import geo as G
 from geoprice.plans import history as H
+from geoprice.plans import indexes as X
 from geoprice.plans import models as M
 from geoprice.plans import prices as P
 from geoprice.plans import selection
@@ -55,7 +56,8 @@ def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Names: ``geo``, ``prices``, ``rent_dashboard``, ``checked_facts``, ``merged_facts``,
     ``fact_versions``, ``monthly_series``, ``feed_updates``, ``checked_feed``,
-    ``checked_text``, ``monthly_rent_median`` and ``metro_names``.
+    ``checked_text``, ``monthly_rent_median``,
+    ``repaired_series`` and ``metro_names``.
     """
     return current(spark, _out(spark, data_dir, name))
 
@@ -279,6 +281,29 @@ def estimate_zip_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.zip_rent_estimates(P.build_prices(t.observations, geo, t.indicators), geo)
 
 
+def compare_neighbouring_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zip's rent beside the median of the ten nearest ones, for a map of dear and cheap places."""
+    estimates = estimate_zip_rents(spark, data_dir)
+    return D.rents_beside_neighbours(estimates, Tables(spark, data_dir).zip_lookup)
+
+
+def repair_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly series with values repaired that are wrong by a factor of ten or more."""
+    return _write(X.repaired_series(regular_monthly_series(spark, data_dir)), _out(spark, data_dir, "repaired_series"))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly index of rents and home values per metro, which changing coverage does not move."""
+    places = geo_table(spark, data_dir, one_metro=True)
+    return X.price_index(repair_series(spark, data_dir), places, Tables(spark, data_dir).indicators)
+
+
+def home_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each metro's home values fell at worst, and when they were back."""
+    index = price_index(spark, data_dir).where(F.col("category") == P.HOME_VALUES)
+    return X.worst_falls(index.checkpoint())
+
+
 # -- facts and the value feed ------------------------------------------------
 
 def _checked_facts(spark: SparkSession, data_dir: str) -> DataFrame:

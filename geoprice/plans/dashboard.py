@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoprice.operators.median import exact_median
+from geoprice.operators.nearest import nearest_places
 from geoprice.plans.facts import MERGE_VALUE_UPDATES_SQL
-from geoprice.plans.geo import BUILD_GEO_ONE_METRO_SQL
+from geoprice.plans.geo import BUILD_GEO_ONE_METRO_SQL, zip_text
 from geoprice.plans.prices import PRICES_WITH, rentals
 
 #: Weight of the wider group's mean, in zips, when a narrower group's is taken.
@@ -82,6 +83,20 @@ def zip_rent_estimates(prices: DataFrame, geo: DataFrame) -> DataFrame:
     return out.crossJoin(latest).select("zip_code", "year", "observed", F.exp("_mean").alias("estimate"))
 
 
+def rents_beside_neighbours(estimates: DataFrame, zip_lookup: DataFrame, k: int = 10) -> DataFrame:
+    """(zip_code, year, observed, neighbour_median, ratio): each zip's rent beside that of the nearest ``k``.
+
+    Zips without an observed rent or a place on the map are left out, as neighbours too.
+    """
+    at = F.broadcast(zip_lookup.select(zip_text("zip").alias("zip_code"), "lat", "lng"))
+    on_map = (F.abs("lat") < float("inf")) & (F.abs("lng") < float("inf"))
+    zips = estimates.where("observed IS NOT NULL").select("zip_code", "year", "observed").join(at, "zip_code").where(on_map).checkpoint()
+    rents = zips.select(F.col("zip_code").alias("neighbour"), F.col("observed").alias("rent"))
+    medians = nearest_places(zips, "zip_code", k).join(rents, "neighbour").groupBy("zip_code").agg(F.median("rent").alias("neighbour_median"))
+    ratio = F.when(F.col("neighbour_median") != 0, F.col("observed") / F.col("neighbour_median"))
+    return zips.join(medians, "zip_code", "left").select("zip_code", "year", "observed", "neighbour_median", ratio.alias("ratio"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables as views.
 
