@@ -27,7 +27,7 @@ FEATURES = PATH_SIZE + WORD_SIZE + TRAITS
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
@@ -227,8 +227,41 @@ OTHER = {
 }
 
 
+#: Elements whose names tell what they hold; unfamiliar pages have others in their place.
+TELLING = frozenset("article main section nav header footer aside".split())
+
+
+def _without_names(rng: np.random.Generator, path: str) -> str:
+    """``path`` as a page would have it that names its elements after nothing in particular."""
+    elements = []
+    for element in path.split(" "):
+        tag, *names = element.split(".")
+        letters = "".join(map(chr, rng.integers(97, 123, rng.integers(1, 5))))
+        elements.append(("div" if tag in TELLING else tag) + (f".{letters}" if names and rng.random() < 0.5 else ""))
+    return " ".join(elements)
+
+
 def compose(rng: np.random.Generator, texts: list[str]) -> tuple[list[Block], np.ndarray]:
-    """A made-up page of known sections, and which of its blocks are main text."""
+    """A made-up page of known sections, and which of its blocks are main text.
+
+    One in four pages has no telling names.  There, main blocks are mostly long and others
+    short or linked, so that length, links and position have to be learned as well.
+    """
+    page, labels = _sections(rng, texts)
+    if rng.random() < 0.75:
+        return page, labels
+    known: dict[str, str] = {}
+    plain = []
+    for (path, text, linked), main in zip(page, labels):
+        if main and rng.random() < 0.85:
+            text = max([text, *(texts[i] for i in rng.integers(len(texts), size=4))], key=len)
+        elif not main:
+            text = " ".join(text.split()[: rng.integers(1, 16)])
+        plain.append((known.setdefault(path, _without_names(rng, path)), text, linked if main or rng.random() < 0.6 else 1.0))
+    return plain, labels
+
+
+def _sections(rng: np.random.Generator, texts: list[str]) -> tuple[list[Block], np.ndarray]:
     pick = lambda options: options.split("|")[rng.integers(options.count("|") + 1)]
     text = lambda: texts[rng.integers(len(texts))]
     page: list[Block] = [("html head title", text(), 0.0)] if rng.random() < 0.9 else []
@@ -259,7 +292,7 @@ def compose(rng: np.random.Generator, texts: list[str]) -> tuple[list[Block], np
     return page, np.array(labels, float)
 
 
-def fit(texts: list[str], steps: int = 400, batch: int = 24, seed: int = 3) -> BlockLabeller:
+def fit(texts: list[str], steps: int = 1200, batch: int = 24, seed: int = 3) -> BlockLabeller:
     """Learn from composed pages whose blocks have the given texts."""
     rng = np.random.default_rng(seed)
     model, known = BlockLabeller.new(rng), {}
@@ -277,11 +310,15 @@ def fit(texts: list[str], steps: int = 400, batch: int = 24, seed: int = 3) -> B
     return model
 
 
-def train(pages: DataFrame, column: str = "html", rows: int = 100, chars: int = 50_000) -> BlockLabeller:
-    """Fit with the texts of at most ``rows`` stored pages, of each its first ``chars`` characters."""
-    sample = pages.where(F.col(column).isNotNull()).orderBy(F.xxhash64(column), column).limit(rows)
-    sample = sample.select(F.left(column, F.lit(chars)).alias("html")).toPandas()["html"]
-    return fit([text for page in sample for _, text, _ in blocks(page)])
+def train(pages: DataFrame, column: str = "html", rows: int = 100) -> BlockLabeller:
+    """Fit with the texts of at most ``rows`` different stored pages.
+
+    Pages are chosen by their hashes alone, so only the chosen ones leave their tasks.
+    """
+    hashed = pages.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("hash"), F.col(column).alias("html"))
+    chosen = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(rows).collect()]
+    sample = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()
+    return fit([text for page in sample for _, text, _ in blocks(page.html)])
 
 
 def main_text(model: BlockLabeller, column: str | Column) -> Column:
