@@ -30,9 +30,10 @@ from geoprice.plans import facts as Fa
 from geoprice.plans import geo as G
 from geoprice.plans import history as H
 from geoprice.plans import indexes as X
+from geoprice.plans import levels as L
 from geoprice.plans import models as M
 from geoprice.plans import prices as P
-from geoprice.plans import selection
+from geoprice.plans import seasons, selection
 from geoprice.plans import trends as T
 from geoprice.session import dataset_tag, work_folder
 from geoprice.sources.files import read_csv, snapshot, write_csv
@@ -186,6 +187,12 @@ def metro_city_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place names in region strings that no vocabulary has, with the nearest known spellings."""
+    t = Tables(spark, data_dir)
+    return L.unknown_names(t.regions, t.city_names, t.metro_backup)
+
+
 # -- prices and reports ------------------------------------------------------
 
 def build_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +299,18 @@ def repair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write(X.repaired_series(regular_monthly_series(spark, data_dir)), _out(spark, data_dir, "repaired_series"))
 
 
+def remove_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly series' trend, and its values without the yearly pattern."""
+    return seasons.seasonally_adjusted(repair_series(spark, data_dir))
+
+
+def reconcile_region_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published figures of counties, cities and metros beside the median of their zips."""
+    t = Tables(spark, data_dir)
+    places, members = L.place_areas(t.regions, t.city_names, geo_table(spark, data_dir, one_metro=True))
+    return L.reconciled_levels(repair_series(spark, data_dir), places, members)
+
+
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly index of rents and home values per metro, which changing coverage does not move."""
     places = geo_table(spark, data_dir, one_metro=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import exact_median
+from geoprice.plans.history import REGULAR_MONTHLY_SERIES_SQL
 from geoprice.plans.prices import HOME_VALUES, RENTALS
 
 SERIES = ["indicator_id", "region_id"]
@@ -97,3 +98,26 @@ def worst_falls(index: DataFrame) -> DataFrame:
     again = months.join(first, ["metro", "base_month"]).where((F.col("month") > F.col("trough_month")) & (F.col("index") >= F.col("high") * (1 - EQUAL)))
     again = again.groupBy("metro").agg(F.min("month").alias("recovered_month"))
     return worst.join(first, "metro", "left").join(again, "metro", "left").select("metro", "fall", "peak_month", "trough_month", "recovered_month")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables as views.
+
+REPAIR_SERIES_SQL = "WITH monthly AS (" + REGULAR_MONTHLY_SERIES_SQL + """),
+levels AS (
+  SELECT indicator_id, region_id, month, value, median(value) OVER (
+    PARTITION BY indicator_id, region_id ORDER BY month ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING EXCLUDE CURRENT ROW) AS level
+  FROM monthly),
+flags AS (
+  SELECT *, coalesce(level > 0 AND (value > 10 * level OR value < level / 10), false) AS wrong,
+         row_number() OVER (PARTITION BY indicator_id, region_id ORDER BY month) AS n
+  FROM levels),
+rights AS (SELECT * FROM flags WHERE NOT wrong),
+ends AS (
+  SELECT f.*, a.value AS va, a.n AS na, b.value AS vb, b.n AS nb FROM flags f
+  ASOF LEFT JOIN rights a ON a.indicator_id = f.indicator_id AND a.region_id = f.region_id AND a.n < f.n
+  ASOF LEFT JOIN rights b ON b.indicator_id = f.indicator_id AND b.region_id = f.region_id AND b.n > f.n
+  WHERE f.wrong),
+mended AS (
+  SELECT indicator_id, region_id, month, coalesce(va + (vb - va) * (n - na) / (nb - na), va, vb) AS mended FROM ends)
+SELECT indicator_id, region_id, month, coalesce(mended, value) AS value, value AS original, mended IS NOT NULL AS is_repaired
+FROM flags LEFT JOIN mended USING (indicator_id, region_id, month)"""

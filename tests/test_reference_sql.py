@@ -9,7 +9,7 @@ import pytest
 
 from conftest import multiset
 from geoprice import jobs
-from geoprice.plans import audit, dashboard, facts, geo, history, models, prices, trends
+from geoprice.plans import audit, dashboard, facts, geo, history, indexes, levels, models, prices, seasons, trends
 from geoprice.sources import html
 from geoprice.streaming import flows
 
@@ -54,6 +54,9 @@ CASES = {
     "export_prices": prices.BUILD_PRICES_SQL,
     "fact_version_history": history.FACT_VERSION_HISTORY_SQL,
     "regular_monthly_series": history.REGULAR_MONTHLY_SERIES_SQL,
+    "repair_series": indexes.REPAIR_SERIES_SQL,
+    "remove_seasonality": seasons.REMOVE_SEASONALITY_SQL,
+    "reconcile_region_levels": levels.RECONCILE_REGION_LEVELS_SQL,
     "feed_revision_report": history.FEED_REVISION_REPORT_SQL,
     "load_observations": facts.LOAD_OBSERVATIONS_SQL,
     "invalid_observations": facts.INVALID_OBSERVATIONS_SQL,
