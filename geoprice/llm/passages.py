@@ -290,8 +290,10 @@ def without_passages(text: str | Column, passages: str | Column) -> Column:
     """``text`` less the words in ``passages``, an array of ``start_word`` and ``end_word``.
 
     White space around what stays is kept as it is; null passages change nothing, and
-    what of a passage lies beyond the text's end is ignored.
+    what of a passage lies beyond the text's end is ignored.  Only texts with passages go
+    to Python, and once each, even where the result is filtered on.
     """
+    text, passages = (F.col(c) if isinstance(c, str) else c for c in (text, passages))
 
     @F.arrow_udf("string")
     def rest(texts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -301,7 +303,8 @@ def without_passages(text: str | Column, passages: str | Column) -> Column:
             at += len(part)
         return pa.array(out, pa.string())
 
-    return rest(text, passages)
+    # A function that is declared deterministic is called again for each filter on its result.
+    return F.coalesce(rest.asNondeterministic()(F.when(passages.isNotNull(), text), passages), text)
 
 
 def _cut(text: str, passages: list[dict]) -> str:
