@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import json
 import os
 
@@ -62,6 +63,19 @@ def test_export_rentals_round_trip(spark, sf01):
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
 
 
+def test_price_export_is_compressed_text_in_date_order(spark, sf001):
+    back = jobs.export_prices(spark, sf001)
+    lines, size = [], 0
+    for path in sorted(f.removeprefix("file://") for f in back.inputFiles()):
+        with gzip.open(path, "rt", encoding="utf-8") as text:
+            assert next(text).startswith("indicator_id,region_id,date,value,")
+            lines += text.readlines()
+        size += os.path.getsize(path)
+    dates = [line.split(",")[2] for line in lines]
+    assert dates == sorted(dates) and len(dates) == jobs.price_table(spark, sf001).count()
+    assert size < sum(map(len, lines)) / 4
+
+
 def test_load_regions_round_trip(spark, sf01):
     back = jobs.load_regions(spark, sf01)
     regions = spark.read.parquet(os.path.join(sf01, "regions.parquet")).dropDuplicates(["region_id"])
