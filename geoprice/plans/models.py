@@ -19,11 +19,13 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoprice.operators.forest import Forest, fit_forest
 from geoprice.operators.sampling import fold_column, split_column
 from geoprice.plans.audit import training_row_filter
 from geoprice.plans.prices import PRICE_COLUMNS, PRICES_WITH
@@ -77,17 +79,28 @@ def linear_model(max_iter: int = 10) -> LinearRegression:
     return LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter, solver="l-bfgs")
 
 
-def forest_model(seed: int = FOREST_SEED) -> RandomForestRegressor:
-    """20 trees of depth at most 5, 32 bins, variance impurity."""
-    return RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=20, maxDepth=5,
-                                 maxBins=32, impurity="variance", seed=seed)
+def with_features(rows: DataFrame, features: PipelineModel) -> DataFrame:
+    """``rows`` with the fitted stages' results that the models read: vector, label indexes and scaled numbers."""
+    scaled = vector_to_array("numeric_scaled")
+    found = features.transform(rows)
+    return found.select(*rows.columns, "features", *[c + "_idx" for c in CATEGORICAL],
+                        *[scaled[i].alias(c + "_scaled") for i, c in enumerate(NUMERIC)])
+
+
+def forest_model(rows: DataFrame, features: PipelineModel, keys: list[str], depth: int = 5, seed: int = FOREST_SEED) -> Forest:
+    """20 trees of depth at most ``depth``, 32 bins, variance impurity, over the labels' one-hot slots.
+
+    ``rows`` come from ``with_features``; ``keys`` tell them apart.
+    """
+    labels = {c + "_idx": len(found) for c, found in zip(CATEGORICAL, features.stages[0].labelsArray)}
+    return fit_forest(rows, LABEL, labels, [c + "_scaled" for c in NUMERIC], keys, trees=20, depth=depth, bins=32, seed=seed)
 
 
 @dataclass
 class FittedModels:
     features: PipelineModel
     linear: object
-    forest: object
+    forest: Forest
     train: DataFrame
     test: DataFrame
 
@@ -96,25 +109,26 @@ def fit_models(split_rows: DataFrame) -> FittedModels:
     """Fit the feature stages once on the training rows, then both models on their features.
 
     The split rows are checkpointed once; fits, counts and scores all read that copy.
-    The features are persisted (memory, spilling to disk) only while the models are
-    fitted, which takes several passes.
+    The feature vectors are persisted (memory, spilling to disk) only while the linear model
+    is fitted, which takes several passes.
     """
     rows = split_rows.checkpoint()
     train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
     features = Pipeline(stages=feature_stages()).fit(train)
-    train_f = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train_f = with_features(train, features)
+    vectors = train_f.select(LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        linear = linear_model().fit(train_f)
-        forest = forest_model().fit(train_f)
+        linear = linear_model().fit(vectors)
     finally:
-        train_f.unpersist()
+        vectors.unpersist()
+    forest = forest_model(train_f, features, train.columns)
     return FittedModels(features, linear, forest, train, test)
 
 
 def predictions(fitted: FittedModels, model: str) -> DataFrame:
     """Test rows with ``prediction`` from 'linear_regression' or 'random_forest'."""
     m = fitted.linear if model == "linear_regression" else fitted.forest
-    return m.transform(fitted.features.transform(fitted.test))
+    return m.transform(with_features(fitted.test, fitted.features))
 
 
 def rmse(pred: DataFrame) -> DataFrame:
@@ -220,29 +234,28 @@ def cross_validate(train_rows: DataFrame, folds: int = 3, seed: int = SPLIT_SEED
     fits the feature stages once, on its own training part, and all settings share them.
     """
     rows = train_rows.withColumn("fold", fold_column(folds, seed + 1, train_rows.columns)).checkpoint()
-    lr, rf = linear_model(), forest_model()
-    grids = [
-        ("linear_regression", lr, ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).build()),
-        ("random_forest", rf, ParamGridBuilder().addGrid(rf.maxDepth, [3, 5]).build()),
-    ]
+    lr = linear_model()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).build()
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-    errors: dict[tuple[str, int], list[float]] = {}
+    errors: dict[tuple[str, str], list[float]] = {}
     for fold in range(folds):
-        features = Pipeline(stages=feature_stages()).fit(rows.where(F.col("fold") != fold))
-        vectors = features.transform(rows).select("fold", LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
+        train = rows.where(F.col("fold") != fold)
+        features = Pipeline(stages=feature_stages()).fit(train)
+        found = with_features(rows, features)
+        held_out = F.col("fold") == fold
+        vectors = found.select("fold", LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, estimator, grid in grids:
-                for i, model in estimator.fitMultiple(vectors.where(F.col("fold") != fold), grid):
-                    held_out = model.transform(vectors.where(F.col("fold") == fold))
-                    errors.setdefault((name, i), []).append(evaluator.evaluate(held_out))
+            for i, model in lr.fitMultiple(vectors.where(~held_out), grid):
+                setting = f"regParam={grid[i][lr.regParam]}"
+                errors.setdefault(("linear_regression", setting), []).append(evaluator.evaluate(model.transform(vectors.where(held_out))))
         finally:
             vectors.unpersist()
-    results = []
-    for name, _, grid in grids:
-        means = [sum(errors[name, i]) / folds for i in range(len(grid))]
-        for i, params in enumerate(grid):
-            setting = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
-            results.append((name, setting, means[i], means[i] == min(means)))
+        for depth in (3, 5):
+            forest = forest_model(found.where(~held_out), features, train_rows.columns, depth)
+            errors.setdefault(("random_forest", f"maxDepth={depth}"), []).append(evaluator.evaluate(forest.transform(found.where(held_out))))
+    means = {key: sum(found) / folds for key, found in errors.items()}
+    least = {name: min(m for (other, _), m in means.items() if other == name) for name, _ in means}
+    results = [(name, setting, mean, mean == least[name]) for (name, setting), mean in means.items()]
     return train_rows.sparkSession.createDataFrame(results, "model string, setting string, mean_rmse double, best boolean")
 
 
