@@ -6,6 +6,8 @@ chains the monthly changes of series that are present in both months instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,30 +35,35 @@ def repaired_series(series: DataFrame, factor: float = 10.0, reach: int = 6) ->
     windows hold one series, which is as long as the calendar at most.
     """
     order = Window.partitionBy(*SERIES).orderBy("month")
-    around = F.array_sort(F.concat(
-        F.collect_list("value").over(order.rowsBetween(-reach, -1)), F.collect_list("value").over(order.rowsBetween(1, reach))
-    ))
-    n = F.size("_around")
-    level = (F.get("_around", F.floor((n - 1) / 2).cast("int")) + F.get("_around", F.floor(n / 2).cast("int"))) / 2
-    wrong = (F.col("_level") > 0) & ((F.col("value") > factor * F.col("_level")) | (F.col("value") < F.col("_level") / factor))
-    rows = series.select(*SERIES, "month", "value", around.alias("_around"))
-    rows = rows.withColumn("_level", F.when(n > 0, level)).withColumn("_wrong", F.coalesce(wrong, F.lit(False)))
-    right = F.when(~F.col("_wrong"), F.struct(_month_number("month").alias("at"), "value"))
-    before = F.last(right, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(right, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))
-    rows = rows.select(*SERIES, "month", "value", "_wrong", before.alias("_a"), after.alias("_b"))
+    steps = range(1, reach + 1)
+    near = [F.lag("value", i).over(order) for i in steps] + [F.lead("value", i).over(order) for i in steps]
+    rows = series.select(*SERIES, "month", "value", *[v.alias(f"_near{i}") for i, v in enumerate(near)])
+    near = [F.col(f"_near{i}") for i in range(len(near))]
+    around = F.sort_array(F.array_compact(F.array(*near)))
+    n = F.size(around)
+    level = (F.get(around, F.floor((n - 1) / 2).cast("int")) + F.get(around, F.floor(n / 2).cast("int"))) / 2
+    wrong = (level > 0) & ((F.col("value") > factor * level) | (F.col("value") < level / factor))
+    # Only a value far from one of its neighbours can be far from their median, which takes a sort.
+    far = (F.col("value") > factor * F.least(*near)) | (F.col("value") < F.greatest(*near) / factor)
+    rows = rows.select(*SERIES, "month", "value", F.when(far, F.coalesce(wrong, F.lit(False))).otherwise(False).alias("_wrong"))
+    rows = rows.withColumn("_right", F.when(~F.col("_wrong"), F.struct(_month_number("month").alias("at"), "value")))
+    nearest = "{}(_right) IGNORE NULLS OVER (PARTITION BY indicator_id, region_id ORDER BY month)"
+    rows = rows.select(*SERIES, "month", "value", "_wrong", F.expr(nearest.format("lag")).alias("_a"), F.expr(nearest.format("lead")).alias("_b"))
     between = F.col("_a.value") + (F.col("_b.value") - F.col("_a.value")) * (_month_number("month") - F.col("_a.at")) / (F.col("_b.at") - F.col("_a.at"))
     mended = F.when(F.col("_wrong"), F.coalesce(between, F.col("_a.value"), F.col("_b.value")))
     return rows.select(*SERIES, "month", F.coalesce(mended, "value").alias("value"), F.col("value").alias("original"), mended.isNotNull().alias("is_repaired"))
 
 
-def price_index(series: DataFrame, places: DataFrame, indicators: DataFrame) -> DataFrame:
+def price_index(
+    series: DataFrame, places: DataFrame, indicators: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows.checkpoint()
+) -> DataFrame:
     """(category, metro, month, n_series, change, index, base_month) of rents and home values.
 
     ``change`` is the median change of the series that have a value above 0 in this month
     and the one before, and ``index`` chains it.  A month without such a series starts
     anew at 100 and is the ``base_month`` of those after it.  ``places`` has one row per
-    region.  The last window holds one metro's months.
+    region.  The last window holds one metro's months.  ``keep`` stores the series' changes,
+    which are read several times.
     """
     group = ["category", "metro", "month"]
     kinds = F.broadcast(indicators.where(F.col("category").isin(RENTALS, HOME_VALUES)).select("indicator_id", "category"))
@@ -65,7 +72,7 @@ def price_index(series: DataFrame, places: DataFrame, indicators: DataFrame) ->
     rows = series.where("value > 0").join(kinds, "indicator_id").withColumns({
         "_last": F.lag("value").over(order), "_since": _month_number("month") - F.lag(_month_number("month")).over(order),
     })
-    rows = rows.join(places, "region_id").select(*group, F.when(F.col("_since") == 1, F.col("value") / F.col("_last")).alias("ratio")).checkpoint()
+    rows = keep(rows.join(places, "region_id").select(*group, F.when(F.col("_since") == 1, F.col("value") / F.col("_last")).alias("ratio")))
     changes = exact_median(rows, group, "ratio", out="change", count_out="n_series")
     months = rows.select(*group).distinct().join(changes, group, "left")
     metro = Window.partitionBy("category", "metro")
