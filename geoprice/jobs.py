@@ -52,6 +52,20 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return publish(df, path, partition_by)
 
 
+#: Facts per bucket of the tables that hold series; a task sorts one bucket at a time.
+_BUCKET_ROWS = 500_000
+
+
+def _series_buckets(spark: SparkSession, data_dir: str) -> int:
+    facts = Tables(spark, data_dir).observations.count()
+    return max(spark.sparkContext.defaultParallelism, facts // _BUCKET_ROWS)
+
+
+def _write_series(df: DataFrame, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Write a table whose series each lie in one bucket, so that later steps on series don't shuffle."""
+    return publish(df, _out(spark, data_dir, name), bucket_by=Fa.SERIES, buckets=_series_buckets(spark, data_dir))
+
+
 def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The newest version of a table that a job has written from ``data_dir``, in any session.
 
@@ -296,7 +310,7 @@ def compare_neighbouring_zips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly series with values repaired that are wrong by a factor of ten or more."""
-    return _write(X.repaired_series(regular_monthly_series(spark, data_dir)), _out(spark, data_dir, "repaired_series"))
+    return _write_series(X.repaired_series(regular_monthly_series(spark, data_dir)), spark, data_dir, "repaired_series")
 
 
 def remove_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,8 +394,10 @@ def _known_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_value_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the clean facts; unknown feed keys go to a quarantine table."""
-    merged = Fa.merge_updates(load_observations(spark, data_dir), _known_updates(spark, data_dir))
-    return _write(merged, _out(spark, data_dir, "merged_facts"))
+    merged = Fa.merge_updates(
+        load_observations(spark, data_dir), _known_updates(spark, data_dir), parts=_series_buckets(spark, data_dir)
+    )
+    return _write_series(merged, spark, data_dir, "merged_facts")
 
 
 def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +408,7 @@ def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current facts as monthly series without gaps."""
-    return _write(H.monthly_series(merge_value_updates(spark, data_dir)), _out(spark, data_dir, "monthly_series"))
+    return _write_series(H.monthly_series(merge_value_updates(spark, data_dir)), spark, data_dir, "monthly_series")
 
 
 def feed_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:

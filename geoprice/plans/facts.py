@@ -22,6 +22,7 @@ from geoprice.operators.joins import broadcast_if_small
 from geoprice.plans.geo import distinct_regions
 
 FACT_KEY = ["indicator_id", "region_id", "date"]
+SERIES = ["indicator_id", "region_id"]
 FACT_COLUMNS = ["indicator_id", "region_id", "date", "value"]
 
 VALID = "valid"
@@ -92,13 +93,14 @@ def feed_elements(pages: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(facts: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_updates(facts: DataFrame, updates: DataFrame, parts: int | None = None) -> DataFrame:
     """(indicator_id, region_id, date, value, updated_at): one row per key of either side.
 
     ``facts`` has the fact columns; ``updates`` the feed element columns
     (fetch_id, pos, fetched_at and the fact columns).  A key with feed elements
     takes the winner's value (null included) and fetched_at; otherwise the
-    largest non-null fact value and a null updated_at.
+    largest non-null fact value and a null updated_at.  ``parts`` deals whole series, not
+    keys, to that many partitions.
     """
     null_struct = F.lit(None).cast(
         "struct<fetched_at:timestamp,fetch_id:bigint,pos:int,value:double>"
@@ -109,7 +111,10 @@ def merge_updates(facts: DataFrame, updates: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("_fact"),
         F.struct("fetched_at", "fetch_id", "pos", "value").alias("_upd"),
     )
-    merged = from_facts.unionByName(from_feed).groupBy(*FACT_KEY).agg(
+    rows = from_facts.unionByName(from_feed)
+    if parts:
+        rows = rows.repartition(parts, *SERIES)
+    merged = rows.groupBy(*FACT_KEY).agg(
         F.max("_fact").alias("_fact"), F.max("_upd").alias("_upd")
     )
     return merged.select(

@@ -41,12 +41,24 @@ def current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(table, latest.version))
 
 
-def publish(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the table's new version and return it read back."""
+def publish(df: DataFrame, table: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (), buckets: int = 0) -> DataFrame:
+    """Write ``df`` as the table's new version and return it read back.
+
+    With ``bucket_by`` the rows are dealt to that many ``buckets``, and work on the result
+    per value of those columns needs no shuffle.
+    """
     spark, version = df.sparkSession, f"version-{uuid.uuid4().hex}"
     path = os.path.join(table, version)
-    df.write.partitionBy(*partition_by).parquet(path)
+    if bucket_by:
+        # Only a table of the catalog knows its buckets; the name is dropped, the files stay.
+        name = version.replace("-", "_")
+        df.write.bucketBy(buckets, *bucket_by).format("parquet").option("compression", "zstd").option("path", path).saveAsTable(name)
+        written = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+        written = spark.read.parquet(path)
     latest = _latest(spark, table)
     record = spark.range(1).select(F.lit(latest.number + 1 if latest else 0).cast("long").alias("number"), F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
     record.coalesce(1).write.mode("append").parquet(os.path.join(table, "manifest"))
-    return spark.read.parquet(path)
+    return written
