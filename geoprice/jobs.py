@@ -402,7 +402,9 @@ def merge_value_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every value each fact has had, with the time in which it was current."""
-    history = H.version_history(load_observations(spark, data_dir), _known_updates(spark, data_dir))
+    history = H.version_history(
+        load_observations(spark, data_dir), _known_updates(spark, data_dir), parts=_series_buckets(spark, data_dir)
+    )
     return _write(history, _out(spark, data_dir, "fact_versions"))
 
 

@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import exact_median
-from geoprice.plans.facts import FACT_KEY, FEED_WITH, MERGE_VALUE_UPDATES_SQL, merge_updates
+from geoprice.plans.facts import FACT_KEY, FEED_WITH, MERGE_VALUE_UPDATES_SQL, SERIES, merge_updates
 
 
-def version_history(facts: DataFrame, updates: DataFrame) -> DataFrame:
+def version_history(facts: DataFrame, updates: DataFrame, parts: int | None = None) -> DataFrame:
     """Every value a fact has had: (key, version, value, valid_from, valid_to).
 
     The first version of a fact in ``facts`` has no valid_from and the current one no
     valid_to.  Updates fetched at one time count as one, and an update that repeats the
     value before it makes no version.  A key has as many rows as it was fetched, so the
-    windows over a key are small.
+    windows over a key are small.  ``parts`` is the number of partitions that the rows are
+    dealt to, once for all steps; it bounds what one task sorts.
     """
-    first = facts.groupBy(*FACT_KEY).agg(F.max("value").alias("value"), F.lit(None).cast("timestamp").alias("valid_from"))
-    later = updates.groupBy(*FACT_KEY, F.col("fetched_at").alias("valid_from")).agg(
-        F.max(F.struct("fetch_id", "pos", "value")).getField("value").alias("value")
-    )
+    whole = F.struct(F.lit(None).cast("long").alias("fetch_id"), F.lit(None).cast("int").alias("pos"), "value")
+    rows = facts.select(*FACT_KEY, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("_fetched"), whole.alias("_last"))
+    rows = rows.unionByName(updates.select(
+        *FACT_KEY, F.col("fetched_at").alias("valid_from"), F.lit(True).alias("_fetched"), F.struct("fetch_id", "pos", "value").alias("_last")
+    ))
+    if parts:
+        rows = rows.repartition(parts, *SERIES)
+    values = rows.groupBy(*FACT_KEY, "valid_from", "_fetched").agg(F.max("_last").getField("value").alias("value"))
     order = Window.partitionBy(*FACT_KEY).orderBy(F.col("valid_from").asc_nulls_first())
-    versions = first.unionByName(later).select(
+    versions = values.select(
         "*", F.row_number().over(order).alias("_n"), F.lag("value").over(order).alias("_before")
     ).where((F.col("_n") == 1) | ~F.col("value").eqNullSafe(F.col("_before")))
     return versions.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from geoprice.plans.history import monthly_series
+from geoprice.plans.history import monthly_series, version_history
 from geoprice.plans.indexes import repaired_series
 from geoprice.sources.versions import current, publish
 
@@ -27,3 +27,12 @@ def test_series_steps_on_a_written_table_do_not_shuffle(spark, tmp_path):
     repaired = repaired_series(monthly_series(written))
     assert "Exchange hashpartitioning" not in _plan(repaired)
     assert repaired.count() == 4000 and sorted(current(spark, table).collect()) == sorted(_facts(spark).collect())
+
+
+def test_version_history_deals_rows_once(spark):
+    # The update is made up for the test.
+    update = "fetch_id long, pos int, fetched_at timestamp, indicator_id string, region_id long, date date, value double"
+    updates = spark.sql("SELECT 1L AS fetch_id, 1 AS pos, timestamp'2023-01-01' AS fetched_at, 'R0' AS indicator_id, 0L AS region_id, date'2000-01-31' AS date, 7.0D AS value").to(spark.createDataFrame([], update).schema)
+    history = version_history(_facts(spark), updates, parts=6)
+    plan = _plan(history).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and history.count() == 4001
