@@ -72,7 +72,7 @@ def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Names: ``geo``, ``prices``, ``rent_dashboard``, ``checked_facts``, ``merged_facts``,
     ``fact_versions``, ``monthly_series``, ``feed_updates``, ``checked_feed``,
     ``checked_text``, ``monthly_rent_median``,
-    ``repaired_series`` and ``metro_names``.
+    ``repaired_series``, ``series_changes`` and ``metro_names``.
     """
     return current(spark, _out(spark, data_dir, name))
 
@@ -328,7 +328,8 @@ def reconcile_region_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly index of rents and home values per metro, which changing coverage does not move."""
     places = geo_table(spark, data_dir, one_metro=True)
-    return X.price_index(repair_series(spark, data_dir), places, Tables(spark, data_dir).indicators)
+    keep = lambda changes: _write(changes, _out(spark, data_dir, "series_changes"))
+    return X.price_index(repair_series(spark, data_dir), places, Tables(spark, data_dir).indicators, keep)
 
 
 def home_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
