@@ -14,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from geoprice.operators.sampling import row_uniform
@@ -34,20 +34,16 @@ class Forest:
     means: list[dict[int, float]]
     labels: Sequence[str]
 
-    def _walk(self, tree: int, node: int, end) -> Column:
+    def _value(self, tree: int, node: int = 1) -> Column:
         if node not in self.splits[tree]:
-            return F.lit(end(tree, node))
+            return F.lit(self.means[tree][node])
         feature, bound = self.splits[tree][node]
         inside = F.col(feature) == bound if feature in self.labels else F.col(feature) <= bound
-        return F.when(inside, self._walk(tree, 2 * node, end)).otherwise(self._walk(tree, 2 * node + 1, end))
-
-    def node(self, tree: int) -> Column:
-        """The node of ``tree`` in which a row ends."""
-        return self._walk(tree, 1, lambda t, n: n)
+        return F.when(inside, self._value(tree, 2 * node)).otherwise(self._value(tree, 2 * node + 1))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``prediction``, the mean of the trees' values."""
-        values = [self._walk(t, 1, lambda t, n: self.means[t][n]) for t in range(len(self.splits))]
+        values = [self._value(t) for t in range(len(self.splits))]
         return rows.withColumn("prediction", reduce(add, values) / len(values))
 
 
@@ -73,7 +69,8 @@ def fit_forest(
     row = rows.select(*labels, *binned, F.col(label).alias("_y"), F.xxhash64(F.lit(seed), *keys).alias("_row"))
     sums = []
     for t in range(trees):
-        drawn = reduce(add, [(row_uniform(t, ["_row"]) >= p).cast("double") for p in _DRAWN_AT_MOST])
+        number = row_uniform(t, ["_row"])
+        drawn = reduce(add, [(number >= p).cast("double") for p in _DRAWN_AT_MOST])
         sums += [F.sum(drawn).alias(f"_n{t}"), F.sum(drawn * F.col("_y")).alias(f"_s{t}")]
     cells = row.groupBy(*labels, *numbers).agg(*sums)
     cells = cells.repartition(rows.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
@@ -81,12 +78,15 @@ def fit_forest(
         totals = cells.agg(*[F.sum(c).alias(c) for c in cells.columns if c.startswith(("_n", "_s"))]).first()
         known = {(t, 1): (totals[f"_n{t}"], totals[f"_s{t}"]) for t in range(trees) if totals[f"_n{t}"]}
         forest = Forest([{} for _ in range(trees)], [{1: 0.0} for _ in range(trees)], list(labels))
+        roots = F.array(*[F.expr(f"named_struct('tree', {t}, 'node', 1, 'n', _n{t}, 's', _s{t})") for t in range(trees)])
+        placed = cells.select(*labels, *numbers, F.inline(roots)).where("n > 0")
         for level in range(depth + 1):
             for (t, node), (n, s) in known.items():
                 forest.means[t][node] = s / n
             if level == depth or not known:
                 return forest
-            found = _best_splits(cells, forest, known, labels, numbers, seed).collect()
+            found = _best_splits(placed, known, labels, numbers, seed).collect()
+            placed = _children(placed, found, labels, numbers)
             level_known, known = known, {}
             for b in found:
                 n, s = level_known[b.tree, b.node]
@@ -97,20 +97,28 @@ def fit_forest(
         cells.unpersist()
 
 
-def _best_splits(cells, forest, known, labels, numbers, seed) -> DataFrame:
-    """(tree, node, best) of the nodes in ``known`` that a split improves; ``best`` has the first child's sums."""
-    spark = cells.sparkSession
-    totals = spark.createDataFrame([(*k, *v) for k, v in known.items()], "tree int, node int, all_n double, all_s double")
-    places = F.array(*[
-        F.named_struct(F.lit("tree"), F.lit(t), F.lit("node"), forest.node(t), F.lit("n"), F.col(f"_n{t}"), F.lit("s"), F.col(f"_s{t}"))
-        for t in range(len(forest.splits))
-    ])
+def _children(placed: DataFrame, found: Sequence[Row], labels, numbers) -> DataFrame:
+    """The rows of the nodes that were split, each in its child."""
+    splits = placed.sparkSession.createDataFrame(
+        [(b.tree, b.node, b.best.feature, b.best.bound) for b in found], "tree int, node int, feature string, bound double"
+    )
+    inside = reduce(or_, [(F.col("feature") == c) & (F.col(c) == F.col("bound") if c in labels else F.col(c) <= F.col("bound"))
+                          for c in (*labels, *numbers)])
+    child = (2 * F.col("node") + F.when(inside, 0).otherwise(1)).alias("node")
+    return placed.join(F.broadcast(splits), ["tree", "node"]).select(*labels, *numbers, "tree", child, "n", "s")
+
+
+def _best_splits(placed: DataFrame, known, labels, numbers, seed) -> DataFrame:
+    """(tree, node, best) of the nodes in ``known`` that a split improves; ``best`` has the first child's sums.
+
+    ``placed`` has the sums ``n`` and ``s`` of rows with equal features, per tree and node.
+    """
+    totals = placed.sparkSession.createDataFrame([(*k, *v) for k, v in known.items()], "tree int, node int, all_n double, all_s double")
     bound = {c: F.when(F.col(c) < n, F.col(c).cast("double")) for c, n in labels.items()} | {c: F.col(c) for c in numbers}
     slots = F.array(*[F.named_struct(F.lit("feature"), F.lit(c), F.lit("bound"), b) for c, b in bound.items()])
     slot = ["tree", "node", "feature", "bound"]
     parts = (
-        cells.select(slots.alias("_slots"), F.inline(places)).where("n > 0").join(F.broadcast(totals.select("tree", "node")), ["tree", "node"])
-        .select("tree", "node", "n", "s", F.inline("_slots")).where("bound IS NOT NULL")
+        placed.select("tree", "node", "n", "s", F.inline(slots)).where("bound IS NOT NULL")
         .groupBy(*slot).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     )
     # A number's first child has all rows up to the bound; it has few bounds.

@@ -19,3 +19,18 @@ def test_forest_splits_labels_and_numbers(spark):
     assert all(max(tree, default=1) < 32 for tree in forest.splits)
     out = forest.transform(rows).agg(F.min("prediction"), F.max("prediction"), F.avg(F.abs(F.col("prediction") - F.col("value")))).first()
     assert 100 <= out[0] and out[1] <= 550 and out[2] < 100
+
+
+def test_a_level_reads_splits_as_rows_however_many_trees_there_are(spark, monkeypatch):
+    rows = spark.range(2000).select("id", (F.col("id") % 50).alias("zip"), (F.col("id") % 31).cast("double").alias("size"), (F.col("id") % 37).alias("value"))
+    when, built = F.when, []
+    monkeypatch.setattr(F, "when", lambda *given: built.append(1) or when(*given))
+
+    def conditions(trees):
+        built.clear()
+        forest = fit_forest(rows, "value", {"zip": 50}, ["size"], ["id"], trees=trees, depth=3)
+        assert sum(map(len, forest.splits)) > 2 * trees
+        return len(built)
+
+    # Conditions written out for every node of every tree made the plans of deep levels slow to compile.
+    assert conditions(6) == conditions(2)
