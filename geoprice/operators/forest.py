@@ -5,8 +5,9 @@ slots for every row and node.  That product grows with the square of the data wh
 do.  Here a row only counts where its slots are 1: a split on one label needs the sums of
 the rows that have it, and the node's other rows are the rest of its total.
 
-Rows with equal features are summed up first, for all trees at once, and each level of the
-trees is one aggregation of those sums.  Only the chosen splits reach the driver.
+Rows with equal features are summed up first, for all trees at once (``drawn_sums``), and each
+level of the trees is one aggregation of those sums.  Only the chosen splits reach the driver.
+Several forests can be fitted on parts of the same sums, as cross-validation does.
 """
 
 from __future__ import annotations
@@ -46,6 +47,38 @@ class Forest:
         values = [self._value(t) for t in range(len(self.splits))]
         return rows.withColumn("prediction", reduce(add, values) / len(values))
 
+    def cut(self, depth: int) -> Forest:
+        """The forest that a fit with this smaller ``depth`` gives: a level doesn't depend on those below it."""
+        upper = lambda trees, end: [{node: v for node, v in tree.items() if node < end} for tree in trees]
+        return Forest(upper(self.splits, 2 ** depth), upper(self.means, 2 ** (depth + 1)), self.labels)
+
+
+def drawn_sums(rows: DataFrame, features: Sequence[str | Column], label: str, keys: Sequence[str], trees: int = 20, seed: int = 17) -> DataFrame:
+    """One row per set of equal ``features``, with how often its rows are drawn for each tree and their labels' sum.
+
+    ``n``, ``mean`` and ``spread`` are the number of rows and their labels' mean and standard
+    deviation.  Draws are hashes of the seed and the ``keys`` that identify a row, whatever
+    the partitions.
+    """
+    row = rows.select(*features, F.col(label).cast("double").alias("_y"), F.xxhash64(F.lit(seed), *keys).alias("_row"))
+    sums = []
+    for t in range(trees):
+        number = row_uniform(t, ["_row"])
+        drawn = reduce(add, [(number >= p).cast("double") for p in _DRAWN_AT_MOST])
+        sums += [F.sum(drawn).alias(f"_n{t}"), F.sum(drawn * F.col("_y")).alias(f"_s{t}")]
+    return row.groupBy(*row.columns[:-2]).agg(F.count("*").alias("n"), F.mean("_y").alias("mean"), F.stddev_pop("_y").alias("spread"), *sums)
+
+
+def _bins(rows: DataFrame, numbers: Sequence[str], bins: int) -> list[Column]:
+    """Each of ``numbers`` as the smallest of its quantiles in ``rows`` that it doesn't exceed."""
+    at = [i / bins for i in range(1, bins)]
+    quantiles = rows.agg(*[F.percentile_approx(c, at).alias(c) for c in numbers]).first()
+    bounds = {c: sorted(set(quantiles[c])) for c in numbers}
+    return [
+        reduce(lambda above, b: F.when(F.col(c) <= b, b).otherwise(above), reversed(bounds[c]), F.lit(float("inf"))).alias(c)
+        for c in numbers
+    ]
+
 
 def fit_forest(
     rows: DataFrame, label: str, labels: Mapping[str, int], numbers: Sequence[str], keys: Sequence[str],
@@ -58,22 +91,22 @@ def fit_forest(
     tree draws rows with replacement, and each node a third of all labels and numbers, from
     hashes: of the seed and the ``keys`` that identify a row, whatever the partitions.
     """
-    at = [i / bins for i in range(1, bins)]
-    quantiles = rows.agg(*[F.percentile_approx(c, at).alias(c) for c in numbers]).first()
-    bounds = {c: sorted(set(quantiles[c])) for c in numbers}
-    # A number becomes the smallest bound that it doesn't exceed.
-    binned = [
-        reduce(lambda above, b: F.when(F.col(c) <= b, b).otherwise(above), reversed(bounds[c]), F.lit(float("inf"))).alias(c)
-        for c in numbers
-    ]
-    row = rows.select(*labels, *binned, F.col(label).alias("_y"), F.xxhash64(F.lit(seed), *keys).alias("_row"))
-    sums = []
-    for t in range(trees):
-        number = row_uniform(t, ["_row"])
-        drawn = reduce(add, [(number >= p).cast("double") for p in _DRAWN_AT_MOST])
-        sums += [F.sum(drawn).alias(f"_n{t}"), F.sum(drawn * F.col("_y")).alias(f"_s{t}")]
-    cells = row.groupBy(*labels, *numbers).agg(*sums)
-    cells = cells.repartition(rows.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = drawn_sums(rows, [*labels, *_bins(rows, numbers, bins)], label, keys, trees, seed)
+    return _grown(cells, labels, numbers, trees, depth, seed)
+
+
+def fit_forest_on_sums(
+    sums: DataFrame, labels: Mapping[str, int], numbers: Sequence[str], trees: int = 20, depth: int = 5, bins: int = 32, seed: int = 17,
+) -> Forest:
+    """The forest that ``fit_forest`` gives for the rows that ``drawn_sums`` has summed up."""
+    rows = sums.select(*numbers, F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    drawn = [f"_{kind}{t}" for t in range(trees) for kind in "ns"]
+    cells = sums.select(*labels, *_bins(rows, numbers, bins), *drawn).groupBy(*labels, *numbers).agg(*[F.sum(c).alias(c) for c in drawn])
+    return _grown(cells, labels, numbers, trees, depth, seed)
+
+
+def _grown(cells: DataFrame, labels: Mapping[str, int], numbers: Sequence[str], trees: int, depth: int, seed: int) -> Forest:
+    cells = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = cells.agg(*[F.sum(c).alias(c) for c in cells.columns if c.startswith(("_n", "_s"))]).first()
         known = {(t, 1): (totals[f"_n{t}"], totals[f"_s{t}"]) for t in range(trees) if totals[f"_n{t}"]}

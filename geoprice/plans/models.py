@@ -25,7 +25,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoprice.operators.forest import Forest, fit_forest
+from geoprice.operators.forest import Forest, drawn_sums, fit_forest_on_sums
 from geoprice.operators.sampling import fold_column, split_column
 from geoprice.plans.audit import training_row_filter
 from geoprice.plans.prices import PRICE_COLUMNS, PRICES_WITH
@@ -36,6 +36,7 @@ NUMERIC = ["population", "density"]
 TRAINING_COLUMNS = [c for c in PRICE_COLUMNS if c != "metro"]
 SPLIT_SEED = 17
 FOREST_SEED = 17
+FOREST_TREES = 20
 
 
 def training_rows(rental_rows: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def linear_model(max_iter: int = 10) -> LinearRegression:
     The solver is named because the default changes with the number of features, and so
     with the number of zips.
     """
-    return LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter, solver="l-bfgs")
+    return LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter, solver="l-bfgs", weightCol="weight")
 
 
 def with_features(rows: DataFrame, features: PipelineModel) -> DataFrame:
@@ -87,13 +88,38 @@ def with_features(rows: DataFrame, features: PipelineModel) -> DataFrame:
                         *[scaled[i].alias(c + "_scaled") for i, c in enumerate(NUMERIC)])
 
 
-def forest_model(rows: DataFrame, features: PipelineModel, keys: list[str], depth: int = 5, seed: int = FOREST_SEED) -> Forest:
+def summed_rows(rows: DataFrame, *by: str) -> DataFrame:
+    """The rows with equal features, and equal ``by``, as one; ``rows``' columns tell them apart.
+
+    The features say nothing of the month, so a series has one set of them.  Fits that read
+    these sums see every row, and do the work of the series only.
+    """
+    keys = [c for c in rows.columns if c not in by]
+    return drawn_sums(rows, [*CATEGORICAL, *NUMERIC, *by], LABEL, keys, FOREST_TREES, FOREST_SEED).checkpoint()
+
+
+def fit_features(sums: DataFrame) -> PipelineModel:
+    """The feature stages, fitted on every row that ``summed_rows`` has summed up."""
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "n"))
+    return Pipeline(stages=feature_stages()).fit(sums.select(*CATEGORICAL, *NUMERIC, copies))
+
+
+def weighted_rows(sums: DataFrame) -> DataFrame:
+    """Two rows with ``weight`` for each of ``sums``: their labels have its mean and variance.
+
+    Squared errors of any prediction from the features add up to those of the rows themselves.
+    """
+    either = F.explode(F.array(F.col("mean") - F.col("spread"), F.col("mean") + F.col("spread")))
+    return sums.select("*", (F.col("n") / 2).alias("weight"), either.alias(LABEL))
+
+
+def forest_model(sums: DataFrame, features: PipelineModel, depth: int = 5) -> Forest:
     """20 trees of depth at most ``depth``, 32 bins, variance impurity, over the labels' one-hot slots.
 
-    ``rows`` come from ``with_features``; ``keys`` tell them apart.
+    ``sums`` come from ``summed_rows`` and ``with_features``.
     """
     labels = {c + "_idx": len(found) for c, found in zip(CATEGORICAL, features.stages[0].labelsArray)}
-    return fit_forest(rows, LABEL, labels, [c + "_scaled" for c in NUMERIC], keys, trees=20, depth=depth, bins=32, seed=seed)
+    return fit_forest_on_sums(sums, labels, [c + "_scaled" for c in NUMERIC], FOREST_TREES, depth, bins=32, seed=FOREST_SEED)
 
 
 @dataclass
@@ -108,21 +134,21 @@ class FittedModels:
 def fit_models(split_rows: DataFrame) -> FittedModels:
     """Fit the feature stages once on the training rows, then both models on their features.
 
-    The split rows are checkpointed once; fits, counts and scores all read that copy.
+    The split rows are checkpointed once; sums, counts and scores all read that copy.
     The feature vectors are persisted (memory, spilling to disk) only while the linear model
     is fitted, which takes several passes.
     """
     rows = split_rows.checkpoint()
     train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
-    features = Pipeline(stages=feature_stages()).fit(train)
-    train_f = with_features(train, features)
-    vectors = train_f.select(LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    sums = summed_rows(train)
+    features = fit_features(sums)
+    found = with_features(sums, features)
+    vectors = weighted_rows(found).select(LABEL, "weight", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         linear = linear_model().fit(vectors)
     finally:
         vectors.unpersist()
-    forest = forest_model(train_f, features, train.columns)
-    return FittedModels(features, linear, forest, train, test)
+    return FittedModels(features, linear, forest_model(found, features), train, test)
 
 
 def predictions(fitted: FittedModels, model: str) -> DataFrame:
@@ -230,30 +256,33 @@ def scaling(rows: DataFrame) -> DataFrame:
 def cross_validate(train_rows: DataFrame, folds: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
     """(model, setting, mean_rmse, best): k-fold cross-validation over a small grid per model.
 
-    Folds come from a hash of the row, so they do not depend on partitioning.  Each fold
-    fits the feature stages once, on its own training part, and all settings share them.
+    Folds come from a hash of the row, so they do not depend on partitioning.  The rows are
+    read once: each fold's fits and errors come from sums of the rows with equal features.
+    Each fold fits the feature stages once, on its own training part, and all settings share them.
     """
-    rows = train_rows.withColumn("fold", fold_column(folds, seed + 1, train_rows.columns)).checkpoint()
+    rows = summed_rows(train_rows.withColumn("fold", fold_column(folds, seed + 1, train_rows.columns)), "fold")
     lr = linear_model()
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1]).build()
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-    errors: dict[tuple[str, str], list[float]] = {}
-    for fold in range(folds):
-        train = rows.where(F.col("fold") != fold)
-        features = Pipeline(stages=feature_stages()).fit(train)
-        found = with_features(rows, features)
-        held_out = F.col("fold") == fold
-        vectors = found.select("fold", LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse", weightCol="weight")
+
+    def errors(fold: int) -> dict[tuple[str, str], float]:
+        held_out, found = F.col("fold") == fold, {}
+        features = fit_features(rows.where(~held_out))
+        sums = with_features(rows, features)
+        vectors = weighted_rows(sums).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            test = vectors.where(held_out)
             for i, model in lr.fitMultiple(vectors.where(~held_out), grid):
-                setting = f"regParam={grid[i][lr.regParam]}"
-                errors.setdefault(("linear_regression", setting), []).append(evaluator.evaluate(model.transform(vectors.where(held_out))))
+                found["linear_regression", f"regParam={grid[i][lr.regParam]}"] = evaluator.evaluate(model.transform(test))
+            deepest = forest_model(sums.where(~held_out), features, depth=5)
+            for depth in (3, 5):
+                found["random_forest", f"maxDepth={depth}"] = evaluator.evaluate(deepest.cut(depth).transform(test))
         finally:
             vectors.unpersist()
-        for depth in (3, 5):
-            forest = forest_model(found.where(~held_out), features, train_rows.columns, depth)
-            errors.setdefault(("random_forest", f"maxDepth={depth}"), []).append(evaluator.evaluate(forest.transform(found.where(held_out))))
-    means = {key: sum(found) / folds for key, found in errors.items()}
+        return found
+
+    by_fold = [errors(fold) for fold in range(folds)]
+    means = {key: sum(found[key] for found in by_fold) / folds for key in by_fold[0]}
     least = {name: min(m for (other, _), m in means.items() if other == name) for name, _ in means}
     results = [(name, setting, mean, mean == least[name]) for (name, setting), mean in means.items()]
     return train_rows.sparkSession.createDataFrame(results, "model string, setting string, mean_rmse double, best boolean")

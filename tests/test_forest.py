@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from geoprice.operators.forest import fit_forest
+from geoprice.operators.forest import drawn_sums, fit_forest, fit_forest_on_sums
 
 
 def test_forest_splits_labels_and_numbers(spark):
@@ -34,3 +34,14 @@ def test_a_level_reads_splits_as_rows_however_many_trees_there_are(spark, monkey
 
     # Conditions written out for every node of every tree made the plans of deep levels slow to compile.
     assert conditions(6) == conditions(2)
+
+
+def test_sums_of_equal_rows_give_the_same_forest_and_its_upper_levels(spark):
+    rows = spark.range(6000).select("id", (F.col("id") % 60).alias("zip"), (F.col("id") % 12).cast("double").alias("size"))
+    rows = rows.withColumn("value", (F.col("zip") % 7) * 100 + F.col("size") * 3 + F.col("id") % 5)
+    sums = drawn_sums(rows, ["zip", "size"], "value", ["id"])
+    assert sums.count() == 60
+    deep, shallow = (fit_forest(rows, "value", {"zip": 60}, ["size"], ["id"], depth=d) for d in (5, 3))
+    summed = fit_forest_on_sums(sums, {"zip": 60}, ["size"])
+    assert summed.splits == deep.splits and summed.cut(3).splits == shallow.splits
+    assert [set(tree) for tree in summed.cut(3).means] == [set(tree) for tree in shallow.means]

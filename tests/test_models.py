@@ -101,3 +101,18 @@ def test_cross_validation_marks_the_lowest_error_per_model(spark, sf001):
         best = [r for r in mine if r["best"]]
         assert len(best) == 1 and best[0]["mean_rmse"] == min(r["mean_rmse"] for r in mine)
         assert all(math.isfinite(r["mean_rmse"]) for r in mine)
+
+
+def test_models_are_fitted_on_one_row_per_series_and_keep_all_squared_errors(spark):
+    rows = spark.range(3000).select(
+        *[(F.col("id") % (i + 2)).cast("string").alias(c) for i, c in enumerate(M.CATEGORICAL[:3])],
+        *[F.lit("x").alias(c) for c in M.CATEGORICAL[3:]],
+        (F.col("id") % 4).cast("int").alias("population"), F.lit(2.5).alias("density"), (F.col("id") % 101).cast("double").alias("value"), "id",
+    )
+    sums = M.summed_rows(rows)
+    assert sums.count() == 12 and sums.agg(F.sum("n")).first()[0] == 3000
+    error = F.pow(F.col("value") - 7 * F.col("population"), 2)
+    whole, weighted = rows.agg(F.sum(error)).first()[0], M.weighted_rows(sums).agg(F.sum(error * F.col("weight"))).first()[0]
+    assert weighted == pytest.approx(whole)
+    assert M.fit_features(sums).stages[0].labelsArray == StringIndexer(
+        inputCols=M.CATEGORICAL, outputCols=[c + "_i" for c in M.CATEGORICAL], handleInvalid="keep").fit(rows).labelsArray
