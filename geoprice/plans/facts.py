@@ -23,6 +23,8 @@ from geoprice.plans.geo import distinct_regions
 
 FACT_KEY = ["indicator_id", "region_id", "date"]
 SERIES = ["indicator_id", "region_id"]
+#: The same for windows: rows sort faster by region first, since there are few indicators.
+SERIES_WINDOW = ["region_id", "indicator_id"]
 FACT_COLUMNS = ["indicator_id", "region_id", "date", "value"]
 
 VALID = "valid"
@@ -102,26 +104,22 @@ def merge_updates(facts: DataFrame, updates: DataFrame, parts: int | None = None
     largest non-null fact value and a null updated_at.  ``parts`` deals whole series, not
     keys, to that many partitions.
     """
-    null_struct = F.lit(None).cast(
-        "struct<fetched_at:timestamp,fetch_id:bigint,pos:int,value:double>"
+    winners = updates.groupBy(*FACT_KEY).agg(F.max(F.struct("fetched_at", "fetch_id", "pos", "value")).alias("_upd"))
+    no_value = F.lit(None).cast("double")
+    # Plain columns, unlike structs, are aggregated in a hash table without sorting the facts.
+    from_facts = facts.select(
+        *FACT_KEY, F.col("value").alias("_fact"), no_value.alias("_new"),
+        F.lit(None).cast("timestamp").alias("updated_at"), F.lit(False).alias("_fetched"),
     )
-    from_facts = facts.select(*FACT_KEY, F.col("value").alias("_fact"), null_struct.alias("_upd"))
-    from_feed = updates.select(
-        *FACT_KEY,
-        F.lit(None).cast("double").alias("_fact"),
-        F.struct("fetched_at", "fetch_id", "pos", "value").alias("_upd"),
+    from_feed = winners.select(
+        *FACT_KEY, no_value.alias("_fact"), F.col("_upd.value").alias("_new"),
+        F.col("_upd.fetched_at").alias("updated_at"), F.lit(True).alias("_fetched"),
     )
     rows = from_facts.unionByName(from_feed)
     if parts:
         rows = rows.repartition(parts, *SERIES)
-    merged = rows.groupBy(*FACT_KEY).agg(
-        F.max("_fact").alias("_fact"), F.max("_upd").alias("_upd")
-    )
-    return merged.select(
-        *FACT_KEY,
-        F.when(F.col("_upd").isNotNull(), F.col("_upd.value")).otherwise(F.col("_fact")).alias("value"),
-        F.col("_upd.fetched_at").alias("updated_at"),
-    )
+    merged = rows.groupBy(*FACT_KEY).agg(*(F.max(c).alias(c) for c in ("_fact", "_new", "updated_at", "_fetched")))
+    return merged.select(*FACT_KEY, F.when(F.col("_fetched"), F.col("_new")).otherwise(F.col("_fact")).alias("value"), "updated_at")
 
 
 def facts_by_region_type(observations: DataFrame, regions: DataFrame) -> DataFrame:

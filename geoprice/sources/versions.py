@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_DDL = "number bigint, version string, written_at timestamp"
+#: Files that a task may have open at once before it sorts the rest of its rows by file.
+OPEN_FILES = 4
 
 
 def versions(spark: SparkSession, table: str) -> DataFrame:
@@ -41,6 +44,22 @@ def current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(table, latest.version))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write rows of different partitions or buckets as they come.
+
+    By default Spark sorts a task's rows by file first.  Facts take a few bytes each on disk,
+    so a task that reads one split of them may have over 20 million to sort, and spills.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def publish(df: DataFrame, table: str, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (), buckets: int = 0) -> DataFrame:
     """Write ``df`` as the table's new version and return it read back.
 
@@ -52,11 +71,13 @@ def publish(df: DataFrame, table: str, partition_by: Sequence[str] = (), bucket_
     if bucket_by:
         # Only a table of the catalog knows its buckets; the name is dropped, the files stay.
         name = version.replace("-", "_")
-        df.write.bucketBy(buckets, *bucket_by).format("parquet").option("compression", "zstd").option("path", path).saveAsTable(name)
+        with unsorted_writes(spark):
+            df.write.bucketBy(buckets, *bucket_by).format("parquet").option("compression", "zstd").option("path", path).saveAsTable(name)
         written = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
     else:
-        df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+        with unsorted_writes(spark):
+            df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         written = spark.read.parquet(path)
     latest = _latest(spark, table)
     record = spark.range(1).select(F.lit(latest.number + 1 if latest else 0).cast("long").alias("number"), F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))

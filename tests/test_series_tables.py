@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from geoprice.plans.facts import merge_updates
 from geoprice.plans.history import monthly_series, version_history
 from geoprice.plans.indexes import repaired_series
-from geoprice.sources.versions import current, publish
+from geoprice.sources.versions import current, publish, unsorted_writes
 
 
 def _plan(df) -> str:
@@ -36,3 +39,28 @@ def test_version_history_deals_rows_once(spark):
     history = version_history(_facts(spark), updates, parts=6)
     plan = _plan(history).split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning") == 1 and history.count() == 4001
+
+
+def test_tables_are_written_without_sorting(spark, tmp_path):
+    spark.sql(f"CREATE TABLE by_status (id BIGINT, status STRING) USING parquet PARTITIONED BY (status) LOCATION '{tmp_path}/by_status'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO by_status SELECT id, string(id % 3) FROM range(9)").first()[0]
+    try:
+        assert "Sort [" in plan()
+        with unsorted_writes(spark):
+            assert "Sort [" not in plan()
+        assert "Sort [" in plan()
+    finally:
+        spark.sql("DROP TABLE by_status")
+    rows = spark.range(900).selectExpr("id", "string(id % 9) AS part").coalesce(1)
+    assert sorted(publish(rows, str(tmp_path / "parts"), partition_by=["part"]).select("id", F.col("part").cast("string")).collect()) == sorted(rows.collect())
+
+
+def test_facts_are_merged_without_sorting(spark):
+    # The updates are made up for the test.
+    update = "fetch_id long, pos int, fetched_at timestamp, indicator_id string, region_id long, date date, value double"
+    day, first, second = dt.date(2000, 1, 31), dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 2)
+    updates = spark.createDataFrame([(2, 1, first, "R0", 0, day, 7.0), (1, 1, second, "R0", 0, day, None), (1, 2, first, "R9", 1, day, 3.0)], update)
+    merged = merge_updates(_facts(spark), updates, parts=6)
+    assert "SortAggregate" not in _plan(merged).split("== Initial Plan ==")[0].split("Union")[0]
+    found = {(r.indicator_id, r.region_id): r.value for r in merged.where("updated_at IS NOT NULL").collect()}
+    assert found == {("R0", 0): None, ("R9", 1): 3.0} and merged.count() == 4001
