@@ -1,9 +1,12 @@
 """Exact and approximate medians per group that stay safe when one group is huge.
 
 Spark's built-in ``median`` keeps every distinct value of a group in one task's
-memory.  When one place holds a third of all rows that task fails.  The
-exact median here takes two passes instead, and neither needs a group's values
-in one place:
+memory.  When one place holds a third of all rows that task fails.
+
+Most groups are small, and ``ranked_median`` sorts their values.  A sketch of such a
+group would hold all of them, and making sketches of many groups sorts a task's whole
+input in memory.  Groups of more rows than a sketch holds take two passes
+instead, and neither needs a group's values in one place:
 
 1. One aggregation per group (a mergeable sketch, combined map-side): the count
    ``n`` and two approximate quantiles ``lo`` and ``hi`` just either side of the
@@ -103,6 +106,24 @@ def narrowed(v: DataFrame, stats: DataFrame, keys: Sequence[str], band_rows: int
             return done.groupBy(*group).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
 
 
+def ranked_median(
+    df: DataFrame, keys: Sequence[str], value: str, out: str = "median_value", count_out: str = "n_obs"
+) -> DataFrame:
+    """(keys..., out, count_out) like ``exact_median``, for groups that one task can sort.
+
+    The rows are shuffled by group and ranked; the sort may spill, so no group has to fit in memory.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).dropna(subset=keys).where(F.col("_v").isNotNull())
+    order = Window.partitionBy(*keys).orderBy("_v")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.select(*keys, "_v", F.row_number().over(order).alias("_rank"), F.count("_v").over(whole).alias("_n"))
+    middle = ranked.where(F.col("_rank").isin(*_middle_ranks(F.col("_n"))))
+    return middle.groupBy(*keys).agg(
+        ((F.min("_v") + F.max("_v")) / 2).alias(out), F.first("_n").alias(count_out)
+    )
+
+
 def exact_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -118,10 +139,10 @@ def exact_median(
     least one key is needed.  Keys are compared with ordinary equality, so
     callers drop null keys first.
 
-    The per-group tables (sketch bounds, then the picked middle values) are
-    small and are checkpointed to the session's checkpoint folder as they are
-    computed.  This runs two passes over the rows now.  It lets the bounds be
-    broadcast after a size check, so the rows are never shuffled by group key,
+    Groups of up to ``accuracy`` rows are ranked.  For the others, the per-group tables
+    (sketch bounds, then the picked middle values) are small and are checkpointed to the
+    session's checkpoint folder as they are computed.  It lets the bounds be
+    broadcast after a size check, so these rows are never shuffled by group key,
     and the exact fallback runs only when some group needs it.
     """
     keys = list(keys)
@@ -130,6 +151,13 @@ def exact_median(
     eps = 1.0 / accuracy
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
+    large = v.groupBy(*keys).count().where(F.col("count") > min(accuracy, band_rows)).select(*keys).dropna().checkpoint(eager=True)
+    if large.isEmpty():
+        return ranked_median(v, keys, "_v", out, count_out).checkpoint(eager=True)
+    large = broadcast_if_small(large)
+    small = ranked_median(v.join(large, keys, "left_anti"), keys, "_v", out, count_out).checkpoint(eager=True)
+    v = v.join(large, keys, "left_semi")
+
     stats = (
         v.groupBy(*keys)
         .agg(
@@ -142,10 +170,10 @@ def exact_median(
     )
 
     # The sketch's bounds are four steps of its accuracy apart, give or take one on either side.
-    large = F.col("_n") * 6 * eps > band_rows
-    if not stats.where(large).isEmpty():
-        stats = stats.where(~large).unionByName(narrowed(v, stats.where(large), keys, band_rows))
-    return _band_median(v, stats, keys, out, count_out, band_rows)
+    wide = F.col("_n") * 6 * eps > band_rows
+    if not stats.where(wide).isEmpty():
+        stats = stats.where(~wide).unionByName(narrowed(v, stats.where(wide), keys, band_rows))
+    return small.unionByName(_band_median(v, stats, keys, out, count_out, band_rows))
 
 
 def _band_median(v: DataFrame, stats: DataFrame, keys: list[str], out: str, count_out: str, band_rows: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geoprice.functions.regions import county_token, state_token, zip_code
 from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.matching import first_match, terms
+from geoprice.operators.median import ranked_median
 from geoprice.operators.spelling import nearest_spellings
 from geoprice.plans.geo import (
     BUILD_GEO_ONE_METRO_SQL, FIELDS_CTE, REGION_TOKENS_CTE, city_vocabulary, distinct_regions, metro_vocabulary, with_tokens,
@@ -76,13 +77,16 @@ def reconciled_levels(series: DataFrame, places: DataFrame, members: DataFrame)
 
     ``series`` has one value per indicator, region and month; ``places`` and ``members`` come
     from ``place_areas``.  Months in which no zip has a value, or their median is 0, do not
-    count.  A group to take a median of has one value per zip of an area, or per month, so
-    it stays small however many facts there are.
+    count.  Zips' values are ranked for those indicators only that a place of their area has.
+    Ranking sorts rows, which may spill, so that memory does not limit the zips of an area.
     """
     places, members = places.checkpoint(), members.checkpoint()
     cells = ["area", "indicator_id", "month"]
-    medians = series.join(broadcast_if_small(members), "region_id").groupBy(*cells).agg(F.median("value").alias("zip_median"))
-    beside = series.join(broadcast_if_small(places), "region_id").join(medians.where("zip_median <> 0"), cells)
+    published = series.join(broadcast_if_small(places), "region_id").select("region_id", "region_type", *cells, "value").checkpoint()
+    needed = published.select("area", "indicator_id").distinct().join(members, "area").hint("shuffle_hash")
+    zips = series.select("indicator_id", "region_id", "month", "value").join(needed, ["indicator_id", "region_id"])
+    medians = ranked_median(zips, cells, "value", out="zip_median")
+    beside = published.join(medians.where("zip_median <> 0"), cells)
     return beside.groupBy("region_id", "region_type", "indicator_id").agg(
         F.count("*").alias("n_months"), F.median(F.col("value") / F.col("zip_median")).alias("median_ratio"),
     )

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from geoprice.operators.median import approx_quantiles, exact_median, median_from_counts, narrowed
+from geoprice.operators.median import approx_quantiles, exact_median, median_from_counts, narrowed, ranked_median
 
 
 def _by_key(rows):
@@ -53,6 +53,17 @@ def test_bands_of_large_groups_are_narrowed(spark):
         assert bands.groupBy("k").agg(F.count_distinct("_v").alias("n")).agg(F.max("n")).first()[0] <= 40
 
 
+def test_small_groups_are_ranked(spark):
+    rnd = random.Random(9)
+    groups = {f"k{n}": [float(rnd.randint(0, 4)) for _ in range(n)] for n in range(1, 12)}
+    rows = [(k, v) for k, values in groups.items() for v in values] + [("k3", None), ("none", None), (None, 5.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    want = {(k,): (statistics.median(values), len(values)) for k, values in groups.items()}
+    assert _by_key(ranked_median(df, ["k"], "v").collect()) == _by_key(exact_median(df, ["k"], "v").collect()) == want
+    # Some groups are ranked and the others go through sketches.
+    assert _by_key(exact_median(df, ["k"], "v", accuracy=6).collect()) == want
+
+
 def test_matches_spark_median_on_several_keys(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 5), rnd.randint(0, 3), rnd.gauss(100, 30)) for _ in range(5000)]
