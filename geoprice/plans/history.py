@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import exact_median
-from geoprice.plans.facts import FACT_KEY, FEED_WITH, MERGE_VALUE_UPDATES_SQL, SERIES, merge_updates
+from geoprice.plans.facts import FACT_KEY, FEED_WITH, MERGE_VALUE_UPDATES_SQL, SERIES, SERIES_WINDOW, merge_updates
 
 
 def version_history(facts: DataFrame, updates: DataFrame, parts: int | None = None) -> DataFrame:
@@ -47,11 +47,11 @@ def monthly_series(facts: DataFrame) -> DataFrame:
     months = facts.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy(
         *pair, F.last_day("date").alias("month")
     ).agg(F.max("value").alias("value"))
-    number = F.year("month") * 12 + F.month("month")
-    order = Window.partitionBy(*pair).orderBy("month")
-    spans = months.select(
-        "*", F.coalesce(F.lead(number).over(order) - number, F.lit(1)).alias("_gap"),
-        F.coalesce(F.lead("value").over(order), "value").alias("_next"),
+    number = lambda month: F.year(month) * 12 + F.month(month)
+    order = Window.partitionBy(*SERIES_WINDOW).orderBy("month")
+    spans = months.select("*", F.lead("month").over(order).alias("_until"), F.lead("value").over(order).alias("_next")).select(
+        *pair, "month", "value", F.coalesce("_next", "value").alias("_next"),
+        F.coalesce(number("_until") - number("month"), F.lit(1)).alias("_gap"),
     ).select("*", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)).alias("_step"))
     between = F.col("value") + (F.col("_next") - F.col("value")) * F.col("_step") / F.col("_gap")
     return spans.select(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from geoprice.operators.joins import broadcast_if_small
 from geoprice.operators.median import exact_median
+from geoprice.plans.facts import SERIES, SERIES_WINDOW
 from geoprice.plans.history import REGULAR_MONTHLY_SERIES_SQL
 from geoprice.plans.prices import HOME_VALUES, RENTALS
 
-SERIES = ["indicator_id", "region_id"]
 #: Falls and indexes that differ by less than this share are equal.
 EQUAL = 1e-9
 
@@ -33,8 +33,21 @@ def repaired_series(series: DataFrame, factor: float = 10.0, reach: int = 6) ->
     straight line between the nearest right ones, or takes the value of the only one.
     Returns the series' key, ``month``, ``value``, ``original`` and ``is_repaired``.  The
     windows hold one series, which is as long as the calendar at most.
+
+    A series whose largest value is at most ``factor`` times its smallest has no wrong one.
+    Most are like that, and only the others go through the windows.
     """
-    order = Window.partitionBy(*SERIES).orderBy("month")
+    low, high = F.min("value"), F.max("value")
+    wide = series.groupBy(*SERIES).agg(low.alias("_low"), high.alias("_high")).where(
+        (F.col("_low") <= 0) | (F.col("_high") > factor * F.col("_low")) | (F.col("_high") / factor > F.col("_low"))
+    ).select(*SERIES).hint("shuffle_hash")
+    even = series.join(wide, SERIES, "left_anti").select(
+        *SERIES, "month", "value", F.col("value").alias("original"), F.lit(False).alias("is_repaired"))
+    return even.unionByName(_repaired(series.join(wide, SERIES, "left_semi"), factor, reach))
+
+
+def _repaired(series: DataFrame, factor: float, reach: int) -> DataFrame:
+    order = Window.partitionBy(*SERIES_WINDOW).orderBy("month")
     steps = range(1, reach + 1)
     near = [F.lag("value", i).over(order) for i in steps] + [F.lead("value", i).over(order) for i in steps]
     rows = series.select(*SERIES, "month", "value", *[v.alias(f"_near{i}") for i, v in enumerate(near)])
@@ -47,7 +60,7 @@ def repaired_series(series: DataFrame, factor: float = 10.0, reach: int = 6) ->
     far = (F.col("value") > factor * F.least(*near)) | (F.col("value") < F.greatest(*near) / factor)
     rows = rows.select(*SERIES, "month", "value", F.when(far, F.coalesce(wrong, F.lit(False))).otherwise(False).alias("_wrong"))
     rows = rows.withColumn("_right", F.when(~F.col("_wrong"), F.struct(_month_number("month").alias("at"), "value")))
-    nearest = "{}(_right) IGNORE NULLS OVER (PARTITION BY indicator_id, region_id ORDER BY month)"
+    nearest = "{}(_right) IGNORE NULLS OVER (PARTITION BY region_id, indicator_id ORDER BY month)"
     rows = rows.select(*SERIES, "month", "value", "_wrong", F.expr(nearest.format("lag")).alias("_a"), F.expr(nearest.format("lead")).alias("_b"))
     between = F.col("_a.value") + (F.col("_b.value") - F.col("_a.value")) * (_month_number("month") - F.col("_a.at")) / (F.col("_b.at") - F.col("_a.at"))
     mended = F.when(F.col("_wrong"), F.coalesce(between, F.col("_a.value"), F.col("_b.value")))
@@ -68,7 +81,7 @@ def price_index(
     group = ["category", "metro", "month"]
     kinds = F.broadcast(indicators.where(F.col("category").isin(RENTALS, HOME_VALUES)).select("indicator_id", "category"))
     places = broadcast_if_small(places.where("metro IS NOT NULL").select("region_id", "metro"))
-    order = Window.partitionBy(*SERIES).orderBy("month")
+    order = Window.partitionBy(*SERIES_WINDOW).orderBy("month")
     rows = series.where("value > 0").join(kinds, "indicator_id").withColumns({
         "_last": F.lag("value").over(order), "_since": _month_number("month") - F.lag(_month_number("month")).over(order),
     })

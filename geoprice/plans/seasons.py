@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoprice.plans.indexes import REPAIR_SERIES_SQL, SERIES
+from geoprice.plans.facts import SERIES, SERIES_WINDOW
+from geoprice.plans.indexes import REPAIR_SERIES_SQL
 
 
 def seasonally_adjusted(series: DataFrame) -> DataFrame:
@@ -18,9 +19,9 @@ def seasonally_adjusted(series: DataFrame) -> DataFrame:
     null in series under 24 months.  Every window holds one series at most, as long as the
     calendar, so rows are shuffled once.
     """
-    order = Window.partitionBy(*SERIES).orderBy("month")
+    order = Window.partitionBy(*SERIES_WINDOW).orderBy("month")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    yearly = Window.partitionBy(*SERIES, "_season")
+    yearly = Window.partitionBy(*SERIES_WINDOW, "_season")
     wide, narrow = order.rowsBetween(-6, 6), order.rowsBetween(-5, 5)
     trend = F.when(F.count("value").over(wide) == 13, (F.sum("value").over(wide) + F.sum("value").over(narrow)) / 24)
     rows = series.select(*SERIES, "month", "value", F.month("month").alias("_season"), trend.alias("trend"))

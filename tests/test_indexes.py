@@ -48,6 +48,19 @@ def test_misplaced_values_are_repaired(spark):
     assert all(found[k] == (pytest.approx(v), repaired) for k, (v, repaired) in wanted.items())
 
 
+def test_only_wide_series_go_through_windows(spark):
+    near = math.nextafter(10.0, 11.0)
+    series = {0: [1.0, 10.0, 1.0], 1: [1.0, near, 1.0], 2: [0.0, 5.0, 5.0, 5.0], 3: [-1.0, 1.0, 1.0, 1.0], 4: [2.0, 3.0]}
+    rows = [("RAAA", r, month(i), v) for r, values in series.items() for i, v in enumerate(values)]
+    repaired = repaired_series(spark.createDataFrame(rows, "indicator_id string, region_id long, month date, value double"))
+    found = {(r.region_id, r.month): (r.value, r.is_repaired) for r in repaired.collect()}
+    assert found == {(r, month(i)): v for r, values in series.items() for i, v in enumerate(plain_repair(values))}
+    assert {k[0] for k, v in found.items() if v[1]} == {1, 2, 3}
+    # Every window reads the wide series only.
+    plan = repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.rindex("Window [") < plan.index("LeftSemi") and plan.index("LeftAnti") < plan.index("Window [")
+
+
 def test_the_index_ignores_coverage_and_levels(spark):
     growth, rows = [1.0], []
     for i in range(30):
